@@ -59,7 +59,7 @@ def parse_sale_date(text: ColumnLike) -> Column:
     """
     t = _col(text)
     day = F.substring(t, 1, 10)
-    return F.when(t.rlike(_DATE_PATTERN), F.try_to_date(day, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_DATE_PATTERN), F.try_to_date(day, "yyyy-MM-dd"))
 
 
 def train_flag(key: ColumnLike, seed: int = 42, fraction: float = 0.8) -> Column:
