@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.functions.columns import sale_month, sale_year
@@ -30,20 +30,27 @@ REQUEST_TO_DICTIONARY = {
 def resubmitted_requests(requests: DataFrame) -> DataFrame:
     """Requests repeating an earlier one for the same property and date.
 
-    Groups are windows over the property key (nulls equal); the earliest
-    request by requested_at then request_id is the group's first.
+    Each group (property key, nulls equal) is summarised by a hash aggregate
+    with a map-side partial step: its size and its first request, the least
+    (requested_at, request_id).  Requests then meet their group's summary in a
+    null-safe equi-join; a group holding a large share of all requests is one
+    row on the summary side, and adaptive execution splits the other side.
     """
-    group = Window.partitionBy(*PROPERTY_KEY)
-    ordered = group.orderBy("requested_at", "request_id")
+    summary = requests.groupBy(*PROPERTY_KEY).agg(
+        F.count(F.lit(1)).alias("n_in_group"),
+        F.min(F.struct("requested_at", "request_id")).alias("_first"),
+    ).filter(F.col("n_in_group") > 1)
+    s = summary.alias("s")
+    r = requests.alias("r")
+    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in PROPERTY_KEY]
     return (
-        requests.select(
-            "request_id",
-            F.row_number().over(ordered).alias("_position"),
-            F.first("request_id").over(ordered).alias("first_request_id"),
-            F.count(F.lit(1)).over(group).alias("n_in_group"),
+        r.join(s, cond, "inner")
+        .filter(F.col("r.request_id") != F.col("s._first.request_id"))
+        .select(
+            F.col("r.request_id").alias("request_id"),
+            F.col("s._first.request_id").alias("first_request_id"),
+            F.col("s.n_in_group").alias("n_in_group"),
         )
-        .filter(F.col("_position") > 1)
-        .drop("_position")
     )
 
 

@@ -55,6 +55,14 @@ def run_price_study(spark: SparkSession, records: DataFrame, out: str) -> StudyR
     )
 
 
+def fit_and_save_model(records: DataFrame, path: str) -> PipelineModel:
+    """Fit the study's model (dictionaries on all clean rows, regression on
+    training rows) and save it with its dictionaries, replacing ``path``."""
+    fitted = fit_study(prepare_study(cleaning.clean_sales(records)))
+    model.save_model(fitted, path)
+    return fitted
+
+
 def sale_price_experiment(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "price-study")
     return run_price_study(spark, read_price_paid(spark, folder), out).metrics

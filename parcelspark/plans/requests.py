@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelspark.operators import cleaning, features, model, requests
-from parcelspark.plans.experiment import run_price_study
+from parcelspark.plans.experiment import fit_and_save_model
 from parcelspark.session import work_path
 from parcelspark.sources.tables import read_price_paid, read_valuation_requests
 
@@ -34,8 +34,8 @@ def score_requests(spark: SparkSession, pending: DataFrame, model_path: str) ->
 def valuation_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the price model, then score every request from the saved copy."""
     base = work_path(spark, "valuation")
-    run_price_study(spark, read_price_paid(spark, folder), f"{base}/study")
-    scored = score_requests(spark, read_valuation_requests(spark, folder), f"{base}/study/model")
+    fit_and_save_model(read_price_paid(spark, folder), f"{base}/model")
+    scored = score_requests(spark, read_valuation_requests(spark, folder), f"{base}/model")
     scored.write.mode("overwrite").parquet(f"{base}/estimates")
     return spark.read.parquet(f"{base}/estimates")
 

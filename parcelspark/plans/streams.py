@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelspark.plans.experiment import run_price_study
+from parcelspark.plans.experiment import fit_and_save_model
 from parcelspark.schema import PRICE_PAID_SCHEMA, VALUATION_REQUESTS_SCHEMA
 from parcelspark.session import work_path
 from parcelspark.sources.tables import read_price_paid
@@ -68,12 +68,13 @@ def streaming_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def valuation_scoring_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the price model once, then score requests as a stream."""
     checkpoint, sink = _paths(spark, "stream-valuation")
-    study = run_price_study(spark, read_price_paid(spark, folder), work_path(spark, "stream-study"))
+    model_path = work_path(spark, "stream-model")
+    fit_and_save_model(read_price_paid(spark, folder), model_path)
     return jobs.streaming_valuation_scoring(
         spark,
         table_files(folder, "valuation_requests"),
         VALUATION_REQUESTS_SCHEMA,
-        study.model_path,
+        model_path,
         checkpoint,
         sink,
     )
