@@ -7,8 +7,9 @@ is kept as a tombstone in the stored register state, so an older record that
 arrives later cannot bring it back; the register itself shows live rows only.
 
 Stored state is Parquet partitioned by a hash bucket of ``transaction_id``.  A
-merge reads only the buckets a batch touches (dynamic partition pruning),
-reduces them with the batch, and overwrites exactly those buckets.
+merge reads only the buckets a batch touches (static partition pruning on a
+list of at most ``n_buckets`` numbers), reduces them with the batch, and
+overwrites exactly those buckets.
 """
 
 from __future__ import annotations
@@ -92,8 +93,10 @@ def upsert_register(
     )
     state = _read_state(spark, path)
     if state is not None:
-        touched = incoming.select(BUCKET).distinct()
-        current = state.join(touched, BUCKET, "left_semi").select(
+        touched = [
+            row[0] for row in batch.select(bucket_of(n_buckets)).distinct().collect()
+        ]
+        current = state.filter(F.col(BUCKET).isin(touched)).select(
             *PRICE_PAID_COLUMNS, BUCKET
         )
         merged = latest_records(current.unionByName(incoming))

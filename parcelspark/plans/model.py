@@ -118,8 +118,15 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return scored_rows(reloaded, study, "test").select("transaction_id", "price", "prediction")
 
 
+EXAMPLE_COLUMNS = ["transaction_id", "split", *FEATURE_COLUMNS, "price"]
+
+
 def export_labelled_examples(study: Study, path: str) -> None:
-    """Write every clean row's split, six features and price, replacing ``path``."""
+    """Write every clean row's split, six features and price, replacing ``path``.
+
+    The folder is partitioned by split, so a later training run reads only
+    the ``split=train`` files.
+    """
     encoded = features.encode_categories(study.rows, study.indexer)
     examples = encoded.select(
         "transaction_id",
@@ -127,13 +134,13 @@ def export_labelled_examples(study: Study, path: str) -> None:
         *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS],
         "price",
     )
-    examples.write.mode("overwrite").parquet(path)
+    examples.write.mode("overwrite").partitionBy("split").parquet(path)
 
 
 def labelled_examples_export(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "labelled-examples")
     export_labelled_examples(_study(spark, folder), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*EXAMPLE_COLUMNS)
 
 
 # Columns a request or sale must carry for the scoring model.
@@ -193,3 +200,13 @@ SELECT transaction_id,
        CASE WHEN substr(md5('42:' || transaction_id), 1, 8) < 'cccccccc'
             THEN 'train' ELSE 'test' END AS split
 FROM clean"""
+
+LABELLED_EXAMPLES_EXPORT_SQL = f"""WITH {_CLEAN}, {_DICTIONARY}
+SELECT c.transaction_id,
+       CASE WHEN substr(md5('42:' || c.transaction_id), 1, 8) < 'cccccccc'
+            THEN 'train' ELSE 'test' END AS split,
+       {_ENCODED},
+       CAST(year(c.transfer_date) AS DOUBLE) AS sale_year,
+       CAST(month(c.transfer_date) AS DOUBLE) AS sale_month,
+       c.price
+FROM clean c"""

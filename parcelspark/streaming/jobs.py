@@ -21,14 +21,21 @@ from parcelspark.operators import model, register, requests
 from parcelspark.schema import PRICE_PAID_COLUMNS, REQUIRED_COLUMNS
 
 
+# Files read per micro-batch when a job is not told otherwise: a backlog is
+# worked off in bounded batches rather than one batch of everything.
+DEFAULT_FILES_PER_BATCH = 1000
+
+
 def read_stream(
     spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A file stream of Parquet files in arrival order."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(source)
+    """A file stream of Parquet files in arrival order, oldest first."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", str(files_per_batch or DEFAULT_FILES_PER_BATCH))
+        .option("latestFirst", "false")
+        .parquet(source)
+    )
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -16,6 +16,7 @@ SQL_CASES = [
     (M.encode_categories, M.ENCODE_CATEGORIES_SQL),
     (M.assemble_features, M.ASSEMBLE_FEATURES_SQL),
     (M.train_test_split, M.TRAIN_TEST_SPLIT_SQL),
+    (M.labelled_examples_export, M.LABELLED_EXAMPLES_EXPORT_SQL),
 ]
 
 
