@@ -103,8 +103,12 @@ def upsert_register(
     else:
         merged = incoming
     merged = merged.checkpoint(eager=True)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
 
 
 def read_register(spark: SparkSession, path: str) -> DataFrame:

@@ -39,14 +39,17 @@ def run_price_study(spark: SparkSession, records: DataFrame, out: str) -> StudyR
     clean = cleaning.clean_sales(records)
     reports.yearly_trend(clean).write.mode("overwrite").parquet(f"{out}/yearly_trend")
     reports.county_summary(clean).write.mode("overwrite").parquet(f"{out}/county_summary")
-    study = prepare_study(clean)
-    fitted = fit_study(study)
-    model_path = f"{out}/model"
-    model.save_model(fitted, model_path)
-    scored = scored_rows(fitted, study)
-    test = scored.filter("split = 'test'")
-    model.prediction_preview(test, n=20).write.mode("overwrite").parquet(f"{out}/preview")
-    model.regression_metrics(scored).write.mode("overwrite").parquet(f"{out}/metrics")
+    study = prepare_study(clean, persist=True)
+    try:
+        fitted = fit_study(study)
+        model_path = f"{out}/model"
+        model.save_model(fitted, model_path)
+        scored = scored_rows(fitted, study)
+        test = scored.filter("split = 'test'")
+        model.prediction_preview(test, n=20).write.mode("overwrite").parquet(f"{out}/preview")
+        model.regression_metrics(scored).write.mode("overwrite").parquet(f"{out}/metrics")
+    finally:
+        study.rows.unpersist()
     return StudyResult(
         shape=spark.read.parquet(f"{out}/shape"),
         metrics=spark.read.parquet(f"{out}/metrics"),

@@ -68,19 +68,16 @@ def ingest_feed(spark: SparkSession, feed_lines: DataFrame, sale_path: str, quar
     for done in loaded:
         pending = pending.join(done, "file_name", "left_anti")
     checked = feed.checked_records(pending)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (
-        feed.valid_sales(checked)
-        .write.mode("overwrite")
-        .partitionBy("file_name")
-        .parquet(sale_path)
-    )
-    (
-        feed.rejected_records(checked)
-        .write.mode("overwrite")
-        .partitionBy("file_name")
-        .parquet(quarantine_path)
-    )
+    for rows, path in (
+        (feed.valid_sales(checked), sale_path),
+        (feed.rejected_records(checked), quarantine_path),
+    ):
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_name")
+            .parquet(path)
+        )
 
 
 def price_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:

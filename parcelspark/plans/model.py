@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,26 @@ class Study:
     indexer: PipelineModel
 
 
-def prepare_study(clean: DataFrame, seed: int = 42, fraction: float = 0.8) -> Study:
-    """Learn dictionaries on all clean rows; add sale_year, sale_month and split."""
-    dictionary = features.category_dictionary(clean)
+# Columns of clean rows the model and its evaluations use.
+STUDY_COLUMNS = ["transaction_id", "price", "transfer_date", *CATEGORY_COLUMNS]
+
+
+def prepare_study(
+    clean: DataFrame, seed: int = 42, fraction: float = 0.8, persist: bool = False
+) -> Study:
+    """Learn dictionaries on all clean rows; add sale_year, sale_month and split.
+
+    With ``persist`` the narrow study rows (eight columns) are kept in memory
+    and on local disk for the several passes of a study (dictionary, fit,
+    scoring, metrics); a lost block is recomputed from its lineage.  The caller
+    unpersists them when done.
+    """
+    narrow = clean.select(*STUDY_COLUMNS)
+    rows = features.train_test_split(features.with_calendar(narrow), seed=seed, fraction=fraction)
+    if persist:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    dictionary = features.category_dictionary(rows)
     indexer = features.indexer_from_dictionary(dictionary)
-    rows = features.train_test_split(features.with_calendar(clean), seed=seed, fraction=fraction)
     return Study(rows=rows, dictionary=dictionary, indexer=indexer)
 
 
