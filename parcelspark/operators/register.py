@@ -104,7 +104,11 @@ def upsert_register(
         merged = incoming
     merged = merged.checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        # Rebalancing by bucket sends each bucket to one or a few tasks, sized
+        # by adaptive execution, so a bucket gets a few large files rather
+        # than one small file from every task.
+        merged.hint("rebalance", BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)

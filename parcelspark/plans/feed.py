@@ -73,7 +73,8 @@ def ingest_feed(spark: SparkSession, feed_lines: DataFrame, sale_path: str, quar
         (feed.rejected_records(checked), quarantine_path),
     ):
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", "file_name")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_name")
             .parquet(path)
