@@ -282,3 +282,43 @@ def registration_lag_summary(records: DataFrame, late_days: float = 365.0) -> Da
             F.count_if(F.col("lag_days") > F.lit(late_days)).alias("n_late"),
         )
     )
+
+
+def postcode_area(postcode: F.Column) -> F.Column:
+    """The letters that open a postcode, upper-cased ('AB' of 'ab12 3cd'); null if none."""
+    letters = F.regexp_extract(F.upper(F.trim(postcode)), r"^([A-Z]+)", 1)
+    return F.when(letters != F.lit(""), letters)
+
+
+def postcode_area_summary(clean: DataFrame) -> DataFrame:
+    """Sales count and mean price per postcode area, over rows with a postcode area.
+
+    Postcodes arrive in mixed case and with or without their space, so the area
+    is taken after upper-casing and trimming.
+    """
+    return (
+        clean.select(postcode_area(F.col("postcode")).alias("postcode_area"), "price")
+        .filter(F.col("postcode_area").isNotNull())
+        .groupBy("postcode_area")
+        .agg(_count().alias("n_sales"), F.avg("price").alias("avg_price"))
+    )
+
+
+def sale_category_mix(clean: DataFrame) -> DataFrame:
+    """Per year, standard full-price sales ('A') against other sales ('B').
+
+    Other sales (repossessions, transfers to companies) pull mean prices away
+    from the market level; their share per year shows how much.
+    """
+    cat = F.col("ppd_category")
+    return (
+        clean.groupBy(sale_year("transfer_date").alias("sale_year"))
+        .agg(
+            _count().alias("n_sales"),
+            F.count_if(cat == F.lit("A")).alias("n_standard"),
+            F.count_if(cat == F.lit("B")).alias("n_other"),
+            F.avg(F.when(cat == F.lit("A"), F.col("price"))).alias("avg_standard"),
+            F.avg(F.when(cat == F.lit("B"), F.col("price"))).alias("avg_other"),
+        )
+        .withColumn("other_share", F.col("n_other") / F.col("n_sales"))
+    )

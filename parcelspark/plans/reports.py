@@ -93,6 +93,14 @@ def distinct_towns_by_county(spark: SparkSession, folder: str) -> DataFrame:
     return reports.distinct_towns_by_county(_clean(spark, folder))
 
 
+def postcode_area_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.postcode_area_summary(_clean(spark, folder))
+
+
+def sale_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sale_category_mix(_clean(spark, folder))
+
+
 def registration_lag_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.registration_lag_summary(read_price_paid(spark, folder))
 
@@ -314,3 +322,18 @@ SALE_YEAR_SQL = """SELECT transaction_id, transfer_date,
 
 SALE_MONTH_SQL = """SELECT transaction_id, transfer_date,
        CAST(month(transfer_date) AS INTEGER) AS sale_month FROM price_paid"""
+
+POSTCODE_AREA_SUMMARY_SQL = f"""WITH {_CLEAN},
+a AS (SELECT nullif(regexp_extract(upper(trim(postcode)), '^([A-Z]+)', 1), '') AS postcode_area,
+             price FROM clean)
+SELECT postcode_area, count(*) AS n_sales, avg(price) AS avg_price
+FROM a WHERE postcode_area IS NOT NULL GROUP BY 1"""
+
+SALE_CATEGORY_MIX_SQL = f"""WITH {_CLEAN}
+SELECT CAST(year(transfer_date) AS INTEGER) AS sale_year, count(*) AS n_sales,
+       count(*) FILTER (WHERE ppd_category = 'A') AS n_standard,
+       count(*) FILTER (WHERE ppd_category = 'B') AS n_other,
+       avg(price) FILTER (WHERE ppd_category = 'A') AS avg_standard,
+       avg(price) FILTER (WHERE ppd_category = 'B') AS avg_other,
+       count(*) FILTER (WHERE ppd_category = 'B') / count(*) AS other_share
+FROM clean GROUP BY 1"""

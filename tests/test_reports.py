@@ -29,6 +29,8 @@ CASES = [
     (R.price_statistics, R.PRICE_STATISTICS_SQL, False),
     (R.county_type_rollup, R.COUNTY_TYPE_ROLLUP_SQL, False),
     (R.registration_lag_summary, R.REGISTRATION_LAG_SUMMARY_SQL, False),
+    (R.postcode_area_summary, R.POSTCODE_AREA_SUMMARY_SQL, False),
+    (R.sale_category_mix, R.SALE_CATEGORY_MIX_SQL, False),
     (R.table_shape, R.TABLE_SHAPE_SQL, False),
     (R.column_profile, R.COLUMN_PROFILE_SQL, False),
     (R.quality_rule_counts, R.QUALITY_RULE_COUNTS_SQL, False),
