@@ -84,9 +84,9 @@ def upsert_register(
 
     Upserts changed and added transactions and records deletes as tombstones.
     Re-running a batch leaves the state unchanged, since the merge keeps the
-    winner of the union and a record cannot beat itself.  The merged buckets
-    are checkpointed before being written back over the buckets they were
-    read from.
+    winner of the union and a record cannot beat itself.  Merged buckets are
+    checkpointed before being written back over the buckets they were read
+    from; a first build has nothing to read and is written directly.
     """
     incoming = latest_records(batch.select(*PRICE_PAID_COLUMNS)).withColumn(
         BUCKET, bucket_of(n_buckets)
@@ -99,10 +99,10 @@ def upsert_register(
         current = state.filter(F.col(BUCKET).isin(touched)).select(
             *PRICE_PAID_COLUMNS, BUCKET
         )
-        merged = latest_records(current.unionByName(incoming))
+        # Checkpointed because the write below replaces the buckets just read.
+        merged = latest_records(current.unionByName(incoming)).checkpoint(eager=True)
     else:
         merged = incoming
-    merged = merged.checkpoint(eager=True)
     (
         # Rebalancing by bucket sends each bucket to one or a few tasks, sized
         # by adaptive execution, so a bucket gets a few large files rather
