@@ -6,11 +6,17 @@ from parcelspark.sources.tables import (
     read_table,
     read_valuation_requests,
 )
-from parcelspark.sources.csv_feed import csv_scan, parse_feed_lines, read_sales_csv
+from parcelspark.sources.csv_feed import (
+    csv_scan,
+    parse_feed_lines,
+    read_feed_files,
+    read_sales_csv,
+)
 
 __all__ = [
     "csv_scan",
     "parse_feed_lines",
+    "read_feed_files",
     "read_feed_lines",
     "read_price_paid",
     "read_sales_csv",

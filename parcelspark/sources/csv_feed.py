@@ -77,6 +77,27 @@ def csv_scan(feed_lines: DataFrame) -> DataFrame:
     return parsed.select("file_name", "line_no", *FEED_FIELDS)
 
 
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered CSV files on storage as (file_name, line_no, line) rows.
+
+    Each file is read whole (delivered files hold a few thousand lines) and
+    split at line breaks; ``line_no`` counts from 1 and a carriage return
+    before a break is dropped.  The break that ends the last line makes no
+    extra empty line, and an empty file has no lines.  The result feeds
+    ``csv_scan`` and the feed jobs exactly like a table of delivered lines.
+    """
+    files = (
+        spark.read.text(path, wholetext=True)
+        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+        .filter(F.col("value") != F.lit(""))
+    )
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
+    return lines.select(
+        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    )
+
+
 def read_sales_csv(
     spark: SparkSession,
     path: str,

@@ -137,3 +137,24 @@ def test_exploration_report(spark, sf01):
     for k, (n, s) in exp.items():
         assert got[k][0] == n
         assert got[k][1] == pytest.approx(s / n / 1e6, rel=1e-12)
+
+
+def test_feed_files_on_storage_give_the_same_lines(spark, sf01):
+    """Write each delivered file to storage, read it back, and compare lines and ingest."""
+    lines = _lines(sf01)
+    folder = work_path(spark, "feed-files")
+    os.makedirs(folder)
+    for name, group in lines.groupby("file_name"):
+        text = "\n".join(group.sort_values("line_no")["line"]) + "\n"
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    # Made up for the test: a file with Windows line breaks and an empty last line.
+    with open(os.path.join(folder, "crlf.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(FEED_HEADER + "\r\n{X},100,2020-01-01,D,N,F,T,C,P\r\n\r\n")
+    from parcelspark.sources.csv_feed import read_feed_files
+
+    got = read_feed_files(spark, folder)
+    rows = {(r.file_name, r.line_no): r.line for r in got.collect()}
+    expected = {(r.file_name, int(r.line_no)): r.line for r in lines.itertuples(index=False)}
+    expected.update({("crlf.csv", 1): FEED_HEADER, ("crlf.csv", 2): "{X},100,2020-01-01,D,N,F,T,C,P", ("crlf.csv", 3): ""})
+    assert rows == expected
