@@ -28,18 +28,22 @@ SALE_COLUMNS = [
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered CSV records as nine text fields, one row per record line."""
     return scan_lines(read_feed_lines(spark, folder))
 
 
 def convert_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Scanned records with price and date typed; unconvertible values become null."""
     return feed.convert_types(scan_lines(read_feed_lines(spark, folder)))
 
 
 def invalid_sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered records that fail validation, with the first failing check."""
     return feed.rejected_records(feed.checked_records(read_feed_lines(spark, folder)))
 
 
 def feed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, headers, empty lines, records, valid and rejected records per delivered file."""
     return feed.feed_file_audit(read_feed_lines(spark, folder))
 
 
@@ -111,5 +115,6 @@ def explore_feed(spark: SparkSession, feed_lines: DataFrame, report_path: str) -
 
 
 def sales_exploration_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan, type and clean delivered files; write and return the county-type report."""
     path = work_path(spark, "exploration-report")
     return explore_feed(spark, read_feed_lines(spark, folder), path).report

@@ -73,10 +73,12 @@ def _study(spark: SparkSession, folder: str) -> Study:
 
 
 def category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked label dictionaries of the four category columns over clean sale records."""
     return features.category_dictionary(cleaning.clean_sales(read_price_paid(spark, folder)))
 
 
 def encode_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean sale's category values replaced by their dictionary indexes."""
     study = _study(spark, folder)
     return features.encode_categories(study.rows, study.indexer).select(
         "transaction_id", "price", *FEATURE_COLUMNS[:4]
@@ -84,42 +86,50 @@ def encode_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean sale's six model features, in model order, and its price."""
     study = _study(spark, folder)
     return features.assemble_features(features.encode_categories(study.rows, study.indexer))
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean sale's seeded 'train' or 'test' label."""
     clean = cleaning.clean_sales(read_price_paid(spark, folder))
     return features.train_test_split(clean).select("transaction_id", "split")
 
 
 def fit_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the price model on training rows; its intercept and six coefficients."""
     fitted = fit_study(_study(spark, folder))
     return model.coefficients_frame(spark, model.regression_of(fitted))
 
 
 def predict_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted prices of the held-out (test) sales."""
     study = _study(spark, folder)
     fitted = fit_study(study)
     return scored_rows(fitted, study, "test").select("transaction_id", "price", "prediction")
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """RMSE and R-squared of the price model on the training and test rows."""
     study = _study(spark, folder)
     return model.regression_metrics(scored_rows(fit_study(study), study))
 
 
 def prediction_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty held-out sales with actual and predicted price, in a repeatable order."""
     study = _study(spark, folder)
     return model.prediction_preview(scored_rows(fit_study(study), study, "test"), n=20)
 
 
 def residuals_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean error and RMSE of test predictions per county: where the model errs."""
     study = _study(spark, folder)
     return model.error_summary(scored_rows(fit_study(study), study, "test"), "county")
 
 
 def prediction_error_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean error and RMSE of test predictions per year of transfer."""
     study = _study(spark, folder)
     scored = scored_rows(fit_study(study), study, "test")
     return model.error_summary(scored.withColumn("sale_year", F.col("sale_year").cast("int")), "sale_year")
@@ -154,6 +164,7 @@ def export_labelled_examples(study: Study, path: str) -> None:
 
 
 def labelled_examples_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every clean sale's split, features and price to a new folder; read it back."""
     path = work_path(spark, "labelled-examples")
     export_labelled_examples(_study(spark, folder), path)
     return spark.read.parquet(path).select(*EXAMPLE_COLUMNS)

@@ -23,11 +23,13 @@ def register_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales count and mean price per year over clean rows of the current register."""
     live = register.register_merge(read_price_paid(spark, folder))
     return reports.yearly_trend(cleaning.clean_sales(live))
 
 
 def price_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Each change record with the price, type and tenure it replaced."""
     return register.price_corrections(read_price_paid(spark, folder))
 
 

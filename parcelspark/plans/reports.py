@@ -1,4 +1,9 @@
-"""Report jobs over the delivered sale records."""
+"""Report and profiling jobs over the delivered sale records of a folder.
+
+Clean sale records are those with price, property type, county and transfer
+date all present; repeated deliveries and change or delete records each count,
+and text is compared exactly as stored.
+"""
 
 from __future__ import annotations
 
@@ -14,136 +19,200 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales count and mean price per calendar year of transfer, by year. Over clean sale
+    records of the folder."""
     return reports.yearly_trend(_clean(spark, folder))
 
 
 def earliest_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten earliest years of the yearly trend, in year order. Over clean sale records of
+    the folder."""
     return reports.earliest_years(_clean(spark, folder), n=10)
 
 
 def county_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price and sales count per county, county text compared exactly. Over clean sale
+    records of the folder."""
     return reports.county_summary(_clean(spark, folder))
 
 
 def top_counties(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten counties with most sales; ties by county in binary order. Over clean sale
+    records of the folder."""
     return reports.top_counties(_clean(spark, folder), n=10)
 
 
 def county_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales count and mean price in millions per county and property type. Over clean sale
+    records of the folder."""
     return reports.county_type_summary(_clean(spark, folder))
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales count and mean price per calendar month of transfer. Over clean sale records of
+    the folder."""
     return reports.monthly_trend(_clean(spark, folder))
 
 
 def type_year_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales count and mean price per year and property type. Over clean sale records of the
+    folder."""
     return reports.type_year_trend(_clean(spark, folder))
 
 
 def county_year_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales count and mean price per county and year. Over clean sale records of the folder."""
     return reports.county_year_trend(_clean(spark, folder))
 
 
 def county_yoy_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each county's mean price against the same county's previous calendar year. Over clean
+    sale records of the folder."""
     return reports.county_yoy_change(_clean(spark, folder))
 
 
 def new_build_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price of new-build ('Y') against established ('N') homes per year. Over clean sale
+    records of the folder."""
     return reports.new_build_premium(_clean(spark, folder))
 
 
 def month_of_year_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonality: sales count, mean price and share of sales per month of year. Over clean
+    sale records of the folder."""
     return reports.month_of_year_profile(_clean(spark, folder))
 
 
 def tenure_mix_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of leasehold ('L') sales in each county. Over clean sale records of the folder."""
     return reports.tenure_mix_by_county(_clean(spark, folder))
 
 
 def town_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales count and mean price per town within its county. Over clean sale records of the
+    folder."""
     return reports.town_summary(_clean(spark, folder))
 
 
 def top_towns_per_county(spark: SparkSession, folder: str) -> DataFrame:
+    """The three towns with most sales in each county; ties by town in binary order. Over clean
+    sale records of the folder."""
     return reports.top_towns_per_county(_clean(spark, folder), n=3)
 
 
 def price_band_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales count per price band; every price from ``open_band_from`` up is one band. Over
+    clean sale records of the folder."""
     return reports.price_band_histogram(_clean(spark, folder))
 
 
 def price_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, min, max, mean and sample standard deviation of price per type. Over clean sale
+    records of the folder."""
     return reports.price_statistics(_clean(spark, folder))
 
 
 def county_type_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and mean prices per county and type, county subtotals and a total. Over clean
+    sale records of the folder."""
     return reports.county_type_rollup(_clean(spark, folder))
 
 
 def median_price_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median price per county with an exact sales count. Over clean sale records
+    of the folder."""
     return reports.median_price_by_county(_clean(spark, folder))
 
 
 def price_quantiles_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate price deciles and quartiles per year from one sketch per year. Over clean
+    sale records of the folder."""
     return reports.price_quantiles_by_year(_clean(spark, folder))
 
 
 def distinct_towns_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact sales count and approximate distinct towns per county (HyperLogLog++). Over clean
+    sale records of the folder."""
     return reports.distinct_towns_by_county(_clean(spark, folder))
 
 
 def postcode_area_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales count and mean price per postcode area, over rows with a postcode area. Over clean
+    sale records of the folder."""
     return reports.postcode_area_summary(_clean(spark, folder))
 
 
 def sale_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, standard full-price sales ('A') against other sales ('B'). Over clean sale
+    records of the folder."""
     return reports.sale_category_mix(_clean(spark, folder))
 
 
 def registration_lag_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from transfer to publication of added ('A') records, per transfer year. Over all
+    delivered records of the folder."""
     return reports.registration_lag_summary(read_price_paid(spark, folder))
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the number of rows and of columns, before any cleaning. Over all delivered
+    records of the folder."""
     return profiling.table_shape(read_price_paid(spark, folder))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, row count and null count of every column, in one pass. Over all delivered records
+    of the folder."""
     return profiling.column_profile(read_price_paid(spark, folder))
 
 
 def quality_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking each basic rule; every rule is reported, zero included. Over all delivered
+    records of the folder."""
     return profiling.quality_rule_counts(read_price_paid(spark, folder))
 
 
 def category_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each value, null included, occurs in each category column. Over clean sale
+    records of the folder."""
     return profiling.category_frequency(_clean(spark, folder))
 
 
 def select_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the seven analysis columns plus the sale reference, renamed. Over all delivered
+    records of the folder."""
     return cleaning.select_columns(read_price_paid(spark, folder))
 
 
 def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop rows missing any required value; every other row stays unchanged. Over all
+    delivered records of the folder."""
     return cleaning.drop_incomplete(read_price_paid(spark, folder))
 
 
 def dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct record; nulls compare equal. Over all delivered records of the
+    folder."""
     return cleaning.dedupe_records(read_price_paid(spark, folder))
 
 
 def repeated_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records delivered more than once, with their number of identical copies. Over all
+    delivered records of the folder."""
     return cleaning.repeated_records(read_price_paid(spark, folder))
 
 
 def sale_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's calendar year of transfer (null when the date is missing). Over all
+    delivered records of the folder."""
     return read_price_paid(spark, folder).select(
         "transaction_id", "transfer_date", fn.sale_year("transfer_date").alias("sale_year")
     )
 
 
 def sale_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's month of transfer, 1 to 12 (null when the date is missing). Over all
+    delivered records of the folder."""
     return read_price_paid(spark, folder).select(
         "transaction_id", "transfer_date", fn.sale_month("transfer_date").alias("sale_month")
     )

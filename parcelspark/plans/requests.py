@@ -11,10 +11,12 @@ from parcelspark.sources.tables import read_price_paid, read_valuation_requests
 
 
 def resubmitted_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Valuation requests repeating an earlier request for the same property and date."""
     return requests.resubmitted_requests(read_valuation_requests(spark, folder))
 
 
 def unseen_category_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Request category values that are null or unknown to the dictionaries learned on sales."""
     dictionary = features.category_dictionary(
         cleaning.clean_sales(read_price_paid(spark, folder))
     )
