@@ -40,9 +40,11 @@ def all_present(*cols: str) -> Column:
 
 # A price is one or more ASCII digits; anything else ('N/A', '250000.00',
 # '-250000', ' 250000', '£250,000') is not a price.
-_PRICE_PATTERN = r"^[0-9]+$"
-# A date is YYYY-MM-DD, optionally followed by one space and HH:MM.
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2})?$"
+_PRICE_PATTERN = r"^[0-9]+\z"
+# A date is YYYY-MM-DD, optionally followed by one space and HH:MM.  Both
+# patterns end at \z, the very end of the text: unlike $, it does not match
+# before a trailing line break.
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_price(text: ColumnLike) -> Column:

@@ -17,7 +17,7 @@ from parcelspark.sources.tables import read_price_paid
 _PIECES = st.sampled_from(
     ["2010", "-", "02", "30", "13", "01", " ", "00:00", "12:30", "/", "250000", "£", ",",
      ".00", "abc", "9223372036854775807", "9223372036854775808", "0", "", "1995-01-01",
-     "2024-02-29", "2023-02-29", "31/01/2010", " ", "N/A"]
+     "2024-02-29", "2023-02-29", "31/01/2010", " ", "N/A", "\r", "\n", "\t"]
 )
 _TEXT = st.lists(_PIECES, min_size=0, max_size=4).map("".join)
 
