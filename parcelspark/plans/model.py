@@ -170,9 +170,6 @@ def labelled_examples_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*EXAMPLE_COLUMNS)
 
 
-# Columns a request or sale must carry for the scoring model.
-MODEL_INPUT_COLUMNS = CATEGORY_COLUMNS + ["sale_year", "sale_month"]
-
 
 # Reference SQL (DuckDB) for the dictionary, encoding, features and split.
 _CLEAN = """clean AS (

@@ -137,3 +137,13 @@ def test_resubmissions_with_a_hot_group(spark):
                     expected[m[0]] = (first[0], len(members))
     assert got == expected
     assert sum(1 for v in got.values() if v[1] == 100) == 99
+
+
+def test_dirty_csv_with_inferred_types(spark, dirty):
+    raw, _ = dirty
+    folder = os.path.dirname(raw.inputFiles()[0].replace("file://", ""))
+    inferred = read_sales_csv(spark, folder, infer=True)
+    types = dict(inferred.dtypes)
+    assert types["Id"] == "int"
+    assert types["Price"] == "string"  # 'abc' keeps the column as text
+    assert inferred.count() == 13

@@ -123,3 +123,21 @@ def test_dictionary_tie_break_binary(spark):
     assert d[("property_type", "b")] == 0.0
     assert d[("property_type", "Z")] == 1.0
     assert d[("property_type", "a")] == 2.0
+
+
+def test_saved_model_keeps_the_learned_dictionary(spark, sf01):
+    """Exact round trip: dictionary learned -> saved with the model -> reloaded."""
+    from parcelspark.operators import cleaning
+    from parcelspark.session import work_path
+    from parcelspark.sources.tables import read_price_paid
+
+    study = M.prepare_study(cleaning.clean_sales(read_price_paid(spark, sf01)))
+    fitted = M.fit_study(study)
+    path = work_path(spark, "dictionary-round-trip")
+    model.save_model(fitted, path)
+    encoder_stages = model.load_model(path).stages[:4]
+    from pyspark.ml import PipelineModel
+
+    reloaded = features.dictionary_frame(spark, PipelineModel(stages=encoder_stages))
+    learned = sorted(tuple(r) for r in study.dictionary.collect())
+    assert sorted(tuple(r) for r in reloaded.collect()) == learned
