@@ -252,11 +252,25 @@ def price_quantiles_by_year(clean: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def distinct_towns_by_county(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact sales count and approximate distinct towns per county (HyperLogLog++)."""
+def distinct_towns_by_county(
+    clean: DataFrame, exact: bool = True, rsd: float = 0.01
+) -> DataFrame:
+    """Exact sales count and the number of distinct towns per county.
+
+    By default the town count is exact: Spark plans a single distinct count as
+    two hash aggregations, and each task's partial step emits only its distinct
+    (county, town) pairs, a few hundred small rows whatever the data volume.
+    That beats a sketch here: a 1% HyperLogLog++ buffer is about 12 KB per
+    county per task, and it is not exact for small counts.  ``exact=False``
+    uses the sketch, for columns whose distinct values run into the millions.
+    """
+    towns = (
+        F.count_distinct("town_city")
+        if exact
+        else F.approx_count_distinct("town_city", rsd)
+    )
     return clean.groupBy("county").agg(
-        _count().alias("n_sales"),
-        F.approx_count_distinct("town_city", rsd).alias("n_towns"),
+        _count().alias("n_sales"), towns.alias("n_towns")
     )
 
 

@@ -131,8 +131,7 @@ def price_quantiles_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_towns_by_county(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact sales count and approximate distinct towns per county (HyperLogLog++). Over clean
-    sale records of the folder."""
+    """Sales count and distinct towns per county over clean sale records of the folder."""
     return reports.distinct_towns_by_county(_clean(spark, folder))
 
 
@@ -406,3 +405,7 @@ SELECT CAST(year(transfer_date) AS INTEGER) AS sale_year, count(*) AS n_sales,
        avg(price) FILTER (WHERE ppd_category = 'B') AS avg_other,
        count(*) FILTER (WHERE ppd_category = 'B') / count(*) AS other_share
 FROM clean GROUP BY 1"""
+
+DISTINCT_TOWNS_BY_COUNTY_SQL = f"""WITH {_CLEAN}
+SELECT county, count(*) AS n_sales, count(DISTINCT town_city) AS n_towns
+FROM clean GROUP BY 1"""

@@ -106,3 +106,12 @@ def test_price_bands_floor_and_open_band(spark):
     df = spark.createDataFrame([(0,), (49999,), (50000,), (999999,), (1000000,), (8370006727,), (-1,)], "price long")
     got = sorted(tuple(r) for r in reports.price_band_histogram(df).collect())
     assert got == [(-50000, 1), (0, 2), (50000, 1), (950000, 1), (1000000, 2)]
+
+
+def test_sketch_distinct_towns_within_five_percent(spark, sf01):
+    clean = cleaning.clean_sales(read_price_paid(spark, sf01))
+    exact = {r.county: r.n_towns for r in reports.distinct_towns_by_county(clean).collect()}
+    approx = {r.county: r.n_towns for r in reports.distinct_towns_by_county(clean, exact=False).collect()}
+    assert exact.keys() == approx.keys()
+    for county, n in exact.items():
+        assert abs(approx[county] - n) <= 0.05 * n + 1

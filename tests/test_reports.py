@@ -28,6 +28,7 @@ CASES = [
     (R.price_band_histogram, R.PRICE_BAND_HISTOGRAM_SQL, False),
     (R.price_statistics, R.PRICE_STATISTICS_SQL, False),
     (R.county_type_rollup, R.COUNTY_TYPE_ROLLUP_SQL, False),
+    (R.distinct_towns_by_county, R.DISTINCT_TOWNS_BY_COUNTY_SQL, False),
     (R.registration_lag_summary, R.REGISTRATION_LAG_SUMMARY_SQL, False),
     (R.postcode_area_summary, R.POSTCODE_AREA_SUMMARY_SQL, False),
     (R.sale_category_mix, R.SALE_CATEGORY_MIX_SQL, False),
