@@ -115,3 +115,46 @@ def test_sketch_distinct_towns_within_five_percent(spark, sf01):
     assert exact.keys() == approx.keys()
     for county, n in exact.items():
         assert abs(approx[county] - n) <= 0.05 * n + 1
+
+
+def _rank_ok(sorted_prices, value, q):
+    """True when ``value`` is a price whose rank span meets q * n within 0.01 * n.
+
+    A value held by the prices at positions first..last (1-based) covers the
+    ranks from first - 1 (prices below it) to last (prices at or below it).
+    """
+    import bisect
+
+    n = len(sorted_prices)
+    below = bisect.bisect_left(sorted_prices, value)
+    at_or_below = bisect.bisect_right(sorted_prices, value)
+    if below == at_or_below:
+        return False
+    lo, hi = q * n - 0.01 * n, q * n + 0.01 * n
+    return below <= hi and at_or_below >= lo
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_medians_and_quantiles_within_rank_error(spark, name):
+    import os
+
+    import pandas as pd
+
+    from conftest import data_root
+
+    folder = os.path.join(data_root(), name)
+    pdf = pd.read_parquet(os.path.join(folder, "price_paid.parquet"))
+    pdf = pdf.dropna(subset=["price", "property_type", "county", "transfer_date"])
+    clean = cleaning.clean_sales(read_price_paid(spark, folder))
+    by_county = {c: sorted(g["price"].astype(int)) for c, g in pdf.groupby("county")}
+    for r in reports.median_price_by_county(clean).collect():
+        assert r.n_sales == len(by_county[r.county])
+        assert _rank_ok(by_county[r.county], r.median_price, 0.5), r
+    by_year = {y: sorted(g["price"].astype(int)) for y, g in pdf.groupby(pdf["transfer_date"].dt.year)}
+    for r in reports.price_quantiles_by_year(clean).collect():
+        prices = by_year[r.sale_year]
+        assert r.n_sales == len(prices)
+        values = [r.p10, r.p25, r.p50, r.p75, r.p90]
+        assert values == sorted(values)
+        for q, v in zip([0.1, 0.25, 0.5, 0.75, 0.9], values):
+            assert _rank_ok(prices, v, q), (r.sale_year, q, v)
