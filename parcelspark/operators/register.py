@@ -14,11 +14,11 @@ overwrites exactly those buckets.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelspark.schema import PRICE_PAID_COLUMNS
+from parcelspark.sources.tables import read_parquet_if_present
 
 DELETE = "D"
 BUCKET = "bucket"
@@ -70,13 +70,6 @@ def bucket_of(n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("transaction_id"), F.lit(n_buckets)).cast("int")
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def upsert_register(
     spark: SparkSession, batch: DataFrame, path: str, n_buckets: int = 64
 ) -> None:
@@ -91,7 +84,7 @@ def upsert_register(
     incoming = latest_records(batch.select(*PRICE_PAID_COLUMNS)).withColumn(
         BUCKET, bucket_of(n_buckets)
     )
-    state = _read_state(spark, path)
+    state = read_parquet_if_present(spark, path)
     if state is not None:
         touched = [
             row[0] for row in batch.select(bucket_of(n_buckets)).distinct().collect()

@@ -5,12 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 
 from parcelspark.operators import feed, profiling, reports
 from parcelspark.session import work_path
 from parcelspark.sources.csv_feed import csv_scan as scan_lines
-from parcelspark.sources.tables import read_feed_lines
+from parcelspark.sources.tables import read_feed_lines, read_parquet_if_present
 
 SALE_COLUMNS = [
     "file_name",
@@ -47,14 +46,6 @@ def feed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_file_audit(read_feed_lines(spark, folder))
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def ingest_feed(spark: SparkSession, feed_lines: DataFrame, sale_path: str, quarantine_path: str) -> None:
     """Load delivered files into a sale table and a quarantine table.
 
@@ -64,11 +55,8 @@ def ingest_feed(spark: SparkSession, feed_lines: DataFrame, sale_path: str, quar
     either table are skipped before any parsing.
     """
     pending = feed_lines
-    loaded = [
-        spark.read.parquet(p).select("file_name").distinct()
-        for p in (sale_path, quarantine_path)
-        if _has_table(spark, p)
-    ]
+    tables = [read_parquet_if_present(spark, p) for p in (sale_path, quarantine_path)]
+    loaded = [t.select("file_name").distinct() for t in tables if t is not None]
     for done in loaded:
         pending = pending.join(done, "file_name", "left_anti")
     checked = feed.checked_records(pending)

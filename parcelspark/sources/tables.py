@@ -6,6 +6,7 @@ the scan vectorised and lets Catalyst prune columns and push filters into it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -39,3 +40,11 @@ def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_valuation_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests for a price estimate of a property."""
     return read_table(spark, folder, "valuation_requests", VALUATION_REQUESTS_SCHEMA)
+
+
+def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder written by an earlier run, or None when none exists yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

@@ -9,7 +9,6 @@ and stops, which is how both scheduled jobs and tests run them.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from parcelspark.functions.columns import all_present, sale_month, sale_year
 from parcelspark.operators import model, register, requests
 from parcelspark.schema import PRICE_PAID_COLUMNS, REQUIRED_COLUMNS
+from parcelspark.sources.tables import read_parquet_if_present
 
 
 # Files read per micro-batch when a job is not told otherwise: a backlog is
@@ -107,20 +107,13 @@ def received_month_counts_stream(stream: DataFrame, lateness: str) -> DataFrame:
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def upsert_small_table(spark: SparkSession, changed: DataFrame, path: str, keys: list[str]) -> None:
     """Replace rows of a small keyed results table by the changed rows.
 
     Written to suit results of bounded size (one row per month and status):
     the merged table is checkpointed, then written over the old one.
     """
-    current = _read_or_none(spark, path)
+    current = read_parquet_if_present(spark, path)
     merged = changed
     if current is not None:
         merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)

@@ -141,3 +141,19 @@ def test_saved_model_keeps_the_learned_dictionary(spark, sf01):
     reloaded = features.dictionary_frame(spark, PipelineModel(stages=encoder_stages))
     learned = sorted(tuple(r) for r in study.dictionary.collect())
     assert sorted(tuple(r) for r in reloaded.collect()) == learned
+
+
+def test_metrics_agree_with_mllib_evaluator_and_summary(spark, sf01):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    from parcelspark.operators import cleaning
+    from parcelspark.sources.tables import read_price_paid
+
+    study = M.prepare_study(cleaning.clean_sales(read_price_paid(spark, sf01)))
+    fitted = M.fit_study(study)
+    scored = M.scored_rows(fitted, study)
+    ours = {r.split: r for r in model.regression_metrics(scored).collect()}
+    test_rows = scored.filter("split = 'test'").withColumn("price", F.col("price").cast("double"))
+    rmse = RegressionEvaluator(labelCol="price", metricName="rmse").evaluate(test_rows)
+    assert ours["test"].rmse == pytest.approx(rmse, rel=1e-9)
+    assert ours["train"].r2 == pytest.approx(model.regression_of(fitted).summary.r2, rel=1e-6, abs=1e-9)
