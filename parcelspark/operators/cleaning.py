@@ -9,22 +9,34 @@ from parcelspark.functions.columns import all_present
 from parcelspark.schema import REQUIRED_COLUMNS
 
 
-def select_columns(sales: DataFrame) -> DataFrame:
+# Analysis column -> source column, in output order.  The sale date is the
+# calendar day of the transfer timestamp.
+ANALYSIS_COLUMNS = {
+    "sale_id": "transaction_id",
+    "price": "price",
+    "sale_date": "transfer_date",
+    "property_type": "property_type",
+    "new_build": "old_new",
+    "tenure": "duration",
+    "town": "town_city",
+    "county": "county",
+}
+
+
+def select_columns(sales: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
     """Keep the seven analysis columns plus the sale reference, renamed.
 
-    The transfer timestamp carries no time zone, so casting it to a date keeps
-    the calendar day whatever the session time zone is.
+    ``mapping`` maps output names to source columns.  A time-zone-free
+    timestamp mapped to ``sale_date`` is cast to a date, which keeps its
+    calendar day whatever the session time zone is.
     """
-    return sales.select(
-        F.col("transaction_id").alias("sale_id"),
-        F.col("price"),
-        F.col("transfer_date").cast("date").alias("sale_date"),
-        F.col("property_type"),
-        F.col("old_new").alias("new_build"),
-        F.col("duration").alias("tenure"),
-        F.col("town_city").alias("town"),
-        F.col("county"),
-    )
+    cols = []
+    for out, src in (mapping or ANALYSIS_COLUMNS).items():
+        c = F.col(src)
+        if out == "sale_date":
+            c = c.cast("date")
+        cols.append(c.alias(out))
+    return sales.select(*cols)
 
 
 def drop_incomplete(sales: DataFrame, required: list[str] | None = None) -> DataFrame:

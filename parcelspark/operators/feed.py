@@ -14,10 +14,15 @@ from parcelspark.schema import FEED_HEADER
 from parcelspark.sources.csv_feed import is_record_line, parse_feed_lines
 
 
-def convert_types(scanned: DataFrame) -> DataFrame:
-    """Text price to bigint and text date to date; unconvertible values become null."""
+def convert_types(
+    scanned: DataFrame, price_col: str = "price", date_col: str = "sale_date"
+) -> DataFrame:
+    """Text price to bigint and text date to date; unconvertible values become null.
+
+    Other columns are unchanged; both conversions run inside the JVM.
+    """
     return scanned.withColumns(
-        {"price": parse_price("price"), "sale_date": parse_sale_date("sale_date")}
+        {price_col: parse_price(price_col), date_col: parse_sale_date(date_col)}
     )
 
 

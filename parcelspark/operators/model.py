@@ -28,10 +28,19 @@ def feature_assembler() -> VectorAssembler:
     )
 
 
-def fit_regression(training: DataFrame, label: str = "price") -> LinearRegressionModel:
-    """Least squares with intercept and no penalty on assembled training rows.
+# Ordinary least squares with an intercept: no penalty, solved from the
+# normal equations in one pass over the training rows.
+OLS_PARAMS = {"solver": "normal", "regParam": 0.0, "elasticNetParam": 0.0, "fitIntercept": True}
 
-    A feature constant over the training rows gets coefficient 0.
+
+def fit_regression(
+    training: DataFrame, label: str = "price", **params
+) -> LinearRegressionModel:
+    """Least squares on assembled training rows; ordinary least squares by default.
+
+    Keyword arguments override MLlib ``LinearRegression`` parameters (for
+    example ``regParam`` for a ridge fit).  With the defaults a feature constant
+    over the training rows gets coefficient 0.
     """
     if training.isEmpty():
         raise ValueError("no training rows: cannot fit the price model")
@@ -39,10 +48,7 @@ def fit_regression(training: DataFrame, label: str = "price") -> LinearRegressio
         featuresCol=FEATURES_VECTOR,
         labelCol=label,
         predictionCol="prediction",
-        solver="normal",
-        regParam=0.0,
-        elasticNetParam=0.0,
-        fitIntercept=True,
+        **{**OLS_PARAMS, **params},
     )
     return regression.fit(training)
 

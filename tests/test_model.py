@@ -157,3 +157,15 @@ def test_metrics_agree_with_mllib_evaluator_and_summary(spark, sf01):
     rmse = RegressionEvaluator(labelCol="price", metricName="rmse").evaluate(test_rows)
     assert ours["test"].rmse == pytest.approx(rmse, rel=1e-9)
     assert ours["train"].r2 == pytest.approx(model.regression_of(fitted).summary.r2, rel=1e-6, abs=1e-9)
+
+
+def test_fit_accepts_mllib_parameters(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = [(0.0, 1.0), (1.0, 3.0), (2.0, 2.0), (3.0, 6.0)]
+    df = spark.createDataFrame(rows, "x double, price double")
+    assembled = VectorAssembler(inputCols=["x"], outputCol="features").transform(df)
+    ols = model.fit_regression(assembled)
+    ridge = model.fit_regression(assembled, regParam=1.0)
+    assert ols.coefficients[0] == pytest.approx(1.4)
+    assert 0 < ridge.coefficients[0] < 1.4
