@@ -88,21 +88,27 @@ class ExplorationResult:
     report: DataFrame
 
 
-def explore_feed(spark: SparkSession, feed_lines: DataFrame, report_path: str) -> ExplorationResult:
-    """Scan, type and clean delivered records, and write the county-type report.
+def explore_feed(spark: SparkSession, feed_lines: DataFrame, out: str) -> ExplorationResult:
+    """Scan, type and clean delivered records; write their shape and the report.
 
-    The shape is of the raw scanned records (before typing or cleaning).  The
-    report is sale count and mean price in millions per county and type.
+    ``out/shape`` holds the raw record and column counts of the scanned records
+    (before typing or cleaning); ``out/report`` the sale count and mean price in
+    millions per county and property type of the complete records.  Both are
+    replaced if they exist.
     """
     scanned = scan_lines(feed_lines)
-    shape = profiling.table_shape(scanned.drop("file_name", "line_no"))
+    profiling.table_shape(scanned.drop("file_name", "line_no")).write.mode("overwrite").parquet(
+        f"{out}/shape"
+    )
     typed = feed.complete_records(feed.convert_types(scanned))
     report = reports.county_type_summary(typed.withColumnRenamed("sale_date", "transfer_date"))
-    report.write.mode("overwrite").parquet(report_path)
-    return ExplorationResult(shape=shape, report=spark.read.parquet(report_path))
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    return ExplorationResult(
+        shape=spark.read.parquet(f"{out}/shape"), report=spark.read.parquet(f"{out}/report")
+    )
 
 
 def sales_exploration_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Scan, type and clean delivered files; write and return the county-type report."""
-    path = work_path(spark, "exploration-report")
-    return explore_feed(spark, read_feed_lines(spark, folder), path).report
+    out = work_path(spark, "exploration")
+    return explore_feed(spark, read_feed_lines(spark, folder), out).report

@@ -158,3 +158,13 @@ def test_feed_files_on_storage_give_the_same_lines(spark, sf01):
     expected = {(r.file_name, int(r.line_no)): r.line for r in lines.itertuples(index=False)}
     expected.update({("crlf.csv", 1): FEED_HEADER, ("crlf.csv", 2): "{X},100,2020-01-01,D,N,F,T,C,P", ("crlf.csv", 3): ""})
     assert rows == expected
+
+
+def test_exploration_writes_the_raw_shape(spark, sf01):
+    from parcelspark.plans.feed import explore_feed
+
+    out = work_path(spark, "exploration-test")
+    result = explore_feed(spark, read_feed_lines(spark, sf01), out)
+    shape = result.shape.collect()[0]
+    assert shape.n_columns == 9
+    assert shape.n_rows == len(_expected(sf01))
