@@ -15,7 +15,7 @@ JOBS = [
     reports.county_yoy_change, reports.top_towns_per_county, reports.median_price_by_county,
     reports.price_quantiles_by_year, reports.distinct_towns_by_county, reports.quality_rule_counts,
     reports.column_profile, reports.category_frequency, reports.dedupe_records,
-    model.category_dictionary, model.train_test_split, feed.csv_scan, feed.convert_types,
+    model.category_dictionary, model.train_test_split, model.predict_prices, model.regression_metrics, feed.csv_scan, feed.convert_types,
     feed.feed_file_audit, feed.invalid_sales_quarantine, requests.resubmitted_requests,
     requests.unseen_category_requests,
 ]
