@@ -2,8 +2,9 @@
 
 Jobs that write tables, models or streaming checkpoints need a folder that every
 executor can reach.  On a cluster that is the folder named by
-``spark.checkpoint.dir``; it is read from the running session.  Only when the
-setting is absent (a local session, as in tests) is a fresh local folder made.
+``spark.checkpoint.dir``; it is read from the running session, never changed.
+Only when the setting is absent (a local session, as in tests) is a fresh local
+folder made.
 """
 
 from __future__ import annotations
@@ -33,12 +34,22 @@ def local_session(cores: int = 8, app_name: str = "parcelspark") -> SparkSession
     )
 
 
+# Runtime key remembering the local folder made when no checkpoint folder is
+# configured; ``spark.checkpoint.dir`` itself is fixed when the context starts.
+LOCAL_DIR_KEY = "parcelspark.local.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster-wide checkpoint folder, setting a local one only if unset."""
-    current = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """Return the cluster-wide checkpoint folder, making a local one only if unset.
+
+    ``spark.checkpoint.dir`` is read from the session.  Without it (a local
+    session, as in tests) a temporary folder is made once per session and also
+    becomes the context's checkpoint folder.
+    """
+    current = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(LOCAL_DIR_KEY, None)
     if not current:
         current = tempfile.mkdtemp(prefix="parcelspark-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, current)
+        spark.conf.set(LOCAL_DIR_KEY, current)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(current)

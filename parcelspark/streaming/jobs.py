@@ -127,7 +127,7 @@ def streaming_received_month_counts(spark: SparkSession, source: str, schema, ch
     counts = received_month_counts_stream(read_stream(spark, source, schema, files_per_batch), lateness)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        upsert_small_table(spark, batch, sink, ["received_month", "record_status"])
+        upsert_small_table(batch.sparkSession, batch, sink, ["received_month", "record_status"])
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return spark.read.parquet(sink)
@@ -159,7 +159,7 @@ def streaming_late_window_counts(spark: SparkSession, source: str, schema, check
     counts = late_window_counts_stream(read_stream(spark, source, schema, files_per_batch), lateness)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        upsert_small_table(spark, batch, sink, ["transfer_month"])
+        upsert_small_table(batch.sparkSession, batch, sink, ["transfer_month"])
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return spark.read.parquet(sink)
@@ -200,7 +200,7 @@ def streaming_register_upsert(spark: SparkSession, source: str, schema, checkpoi
     stream = read_stream(spark, source, schema, files_per_batch)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        register.upsert_register(spark, batch, register_path)
+        register.upsert_register(batch.sparkSession, batch, register_path)
 
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
     return register.read_register(spark, register_path)

@@ -2,23 +2,56 @@
 
 from __future__ import annotations
 
-from parcelspark.session import CHECKPOINT_DIR_KEY, shared_dir, work_path
+from parcelspark.session import CHECKPOINT_DIR_KEY, LOCAL_DIR_KEY, shared_dir, work_path
 
 
 def test_work_paths_live_under_the_configured_folder(spark):
     configured = shared_dir(spark)
-    assert spark.conf.get(CHECKPOINT_DIR_KEY) == configured
+    setting = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if setting:
+        assert configured == setting.rstrip("/")
     first, second = work_path(spark, "job"), work_path(spark, "job")
     assert first.startswith(configured + "/job-") and second.startswith(configured + "/job-")
     assert first != second
 
 
-def test_an_existing_setting_is_kept(spark):
-    before = spark.conf.get(CHECKPOINT_DIR_KEY)
-    chosen = before + "/chosen"
-    spark.conf.set(CHECKPOINT_DIR_KEY, chosen)
-    try:
-        assert shared_dir(spark) == chosen
-        assert work_path(spark, "x").startswith(chosen + "/x-")
-    finally:
-        spark.conf.set(CHECKPOINT_DIR_KEY, before)
+class _Conf:
+    def __init__(self, values):
+        self.values = dict(values)
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        self.values[key] = value
+
+
+class _Context:
+    def __init__(self, checkpoint=None):
+        self.checkpoint = checkpoint
+
+    def getCheckpointDir(self):
+        return self.checkpoint
+
+    def setCheckpointDir(self, path):
+        self.checkpoint = path
+
+
+class _Session:
+    def __init__(self, values, checkpoint=None):
+        self.conf = _Conf(values)
+        self.sparkContext = _Context(checkpoint)
+
+
+def test_a_configured_folder_is_used_and_not_changed():
+    session = _Session({CHECKPOINT_DIR_KEY: "hdfs://shared/checkpoints/"}, "hdfs://shared/checkpoints/x")
+    assert shared_dir(session) == "hdfs://shared/checkpoints"
+    assert session.conf.values == {CHECKPOINT_DIR_KEY: "hdfs://shared/checkpoints/"}
+
+
+def test_without_a_setting_one_local_folder_is_made_and_kept():
+    session = _Session({})
+    first = shared_dir(session)
+    assert session.conf.get(LOCAL_DIR_KEY) == first
+    assert session.sparkContext.getCheckpointDir() == first
+    assert shared_dir(session) == first
