@@ -87,11 +87,12 @@ def _month_start(ts: str) -> F.Column:
 
 
 def received_month_counts_stream(stream: DataFrame, lateness: str) -> DataFrame:
-    """Record counts per publication month and status.
+    """Record counts per publication month and status, emitted once a month closes.
 
-    The watermark is on the month's end, so a month's state is closed and
-    evicted once publications have moved ``lateness`` past that month; records
-    arrive in publication order, so nothing in time is dropped.
+    The watermark is on the month's end, so in append mode a month's counts are
+    written once publications have moved ``lateness`` past that month, and its
+    state is then dropped.  Records arrive in publication order, so nothing in
+    time is late.
     """
     month_end = F.add_months(_month_start("received_at"), 1).cast("timestamp")
     return (
@@ -120,17 +121,37 @@ def upsert_small_table(spark: SparkSession, changed: DataFrame, path: str, keys:
     merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
 
 
+MONTH_COUNTS_SCHEMA = "received_month date, record_status string, n_records bigint"
+
+
+def month_counts(records: DataFrame) -> DataFrame:
+    """Batch record counts per publication month and status."""
+    return records.groupBy(
+        _month_start("received_at").alias("received_month"), "record_status"
+    ).agg(F.count(F.lit(1)).alias("n_records"))
+
+
 def streaming_received_month_counts(spark: SparkSession, source: str, schema, checkpoint: str,
                                     sink: str, lateness: str = "31 days",
                                     files_per_batch: int | None = None) -> DataFrame:
-    """Keep per-month, per-status record counts current as records are published."""
-    counts = received_month_counts_stream(read_stream(spark, source, schema, files_per_batch), lateness)
+    """Emit each publication month's counts once, when complete; report all months.
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        upsert_small_table(batch.sparkSession, batch, sink, ["received_month", "record_status"])
-
-    run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return spark.read.parquet(sink)
+    Closed months go to a Parquet file sink exactly once (append mode).  The
+    months still open when the available input is consumed are counted by a
+    batch read of only the source's tail, records published after the last
+    closed month, which Parquet statistics on ``received_at`` prune to the
+    newest files.  The result is the closed months and the open ones.
+    """
+    counts = received_month_counts_stream(read_stream(spark, source, schema, files_per_batch), lateness)
+    writer = counts.writeStream.format("parquet").option("path", sink).outputMode("append")
+    run_available(writer, checkpoint)
+    closed = spark.read.schema(MONTH_COUNTS_SCHEMA).parquet(sink)
+    last_closed = closed.agg(F.max("received_month")).first()[0]
+    tail = spark.read.schema(schema).parquet(source)
+    if last_closed is not None:
+        start = F.add_months(F.lit(last_closed), 1).cast("timestamp_ntz")
+        tail = tail.filter(F.col("received_at") >= start)
+    return closed.unionByName(month_counts(tail))
 
 
 def late_window_counts_stream(stream: DataFrame, lateness: str) -> DataFrame:

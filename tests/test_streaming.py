@@ -92,6 +92,10 @@ def test_streaming_received_month_counts(spark, published):
     _deliver(files[2:], landing)
     got = _sorted(tuple(r) for r in run().collect())
     assert got == expected
+    # every closed month was written once, and most months are closed by the end
+    closed = [tuple(r[:2]) for r in spark.read.parquet(f"{base}/out").collect()]
+    assert len(closed) == len(set(closed))
+    assert len(closed) >= len(expected) - 6
 
 
 def test_streaming_sale_ingest_drops_repeats(spark, published):
