@@ -111,3 +111,34 @@ def test_study_and_valuation(spark, sf01):
         names = ["property_type_index", "new_build_index", "tenure_index", "county_index", "sale_year", "sale_month"]
         expect = coef["intercept"] + sum(coef[n] * v for n, v in zip(names, x))
         assert scored[r.request_id] == pytest.approx(expect, rel=1e-9, abs=1e-3)
+
+
+def test_register_rules_on_odd_records(spark):
+    # Made up for the test: six transactions exercising ties, repeats and deletes.
+    import datetime
+
+    def rec(tid, price, status, hour):
+        at = datetime.datetime(2024, 1, 1, hour)
+        return (tid, price, datetime.datetime(2023, 12, 1), "P1", "D", "N", "F", None, None,
+                "ST", None, "TOWN", "DIST", "COUNTY", "A", status, at)
+
+    from parcelspark.schema import PRICE_PAID_SCHEMA
+
+    rows = (
+        [rec("t1", 100, "A", 10), rec("t1", 150, "C", 11), rec("t1", 150, "D", 11)]
+        + [rec("t2", 200, "A", 10)] * 50
+        + [rec("t3", 300, "A", 10), rec("t3", 350, "C", 12), rec("t3", 350, "C", 12)]
+        + [rec("t4", 400, "D", 9), rec("t4", 410, "A", 10)]
+        + [rec("t5", 520, "A", 10), rec("t5", 510, "A", 10)]
+        + [rec("t6", None, "A", 10)]
+    )
+    records = spark.createDataFrame(rows, PRICE_PAID_SCHEMA)
+    live = {r.transaction_id: r.price for r in register.register_merge(records).collect()}
+    assert live == {"t2": 200, "t3": 350, "t4": 410, "t5": 510, "t6": None}
+
+    path = work_path(spark, "register-odd")
+    later = spark.createDataFrame([rec("t1", 100, "A", 10), rec("t3", 300, "A", 10)], PRICE_PAID_SCHEMA)
+    register.upsert_register(spark, records, path, n_buckets=4)
+    register.upsert_register(spark, later, path, n_buckets=4)  # older records arrive late
+    again = {r.transaction_id: r.price for r in register.read_register(spark, path).collect()}
+    assert again == live
