@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from parcelspark.functions.columns import all_present, sale_month, sale_year
+from parcelspark.functions.columns import all_present, sale_year
 from parcelspark.operators import model, register, requests
 from parcelspark.schema import PRICE_PAID_COLUMNS, REQUIRED_COLUMNS
 from parcelspark.sources.tables import read_parquet_if_present

@@ -8,7 +8,6 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from parcelspark.functions.columns import parse_price, parse_sale_date, train_flag
 from parcelspark.operators import cleaning, model, reports

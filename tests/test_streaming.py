@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from parcelspark.operators import cleaning, register, reports
 from parcelspark.plans import streams as S
-from parcelspark.plans import model as M
 from parcelspark.schema import PRICE_PAID_SCHEMA, VALUATION_REQUESTS_SCHEMA
 from parcelspark.session import work_path
 from parcelspark.sources.tables import read_price_paid, read_valuation_requests
