@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelspark.plans.experiment import fit_and_save_model
+from parcelspark.plans.register import REGISTER_MERGE_SQL
+from parcelspark.plans.reports import DROP_INCOMPLETE_SQL, YEARLY_TREND_SQL
 from parcelspark.schema import PRICE_PAID_SCHEMA, VALUATION_REQUESTS_SCHEMA
 from parcelspark.session import work_path
 from parcelspark.sources.tables import read_price_paid
@@ -78,3 +80,16 @@ def valuation_scoring_stream(spark: SparkSession, folder: str) -> DataFrame:
         checkpoint,
         sink,
     )
+
+
+# Reference SQL (DuckDB) for what each stream holds once all input is consumed:
+# the same result as the batch job over the whole table.
+STREAMING_YEARLY_TREND_SQL = YEARLY_TREND_SQL
+
+STREAMING_RECEIVED_MONTH_COUNTS_SQL = """SELECT CAST(date_trunc('month', received_at) AS DATE)
+       AS received_month, record_status, count(*) AS n_records
+FROM price_paid GROUP BY 1, 2"""
+
+STREAMING_SALE_INGEST_SQL = f"""SELECT DISTINCT * FROM ({DROP_INCOMPLETE_SQL})"""
+
+STREAMING_REGISTER_UPSERT_SQL = REGISTER_MERGE_SQL

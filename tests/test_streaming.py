@@ -171,3 +171,18 @@ def test_table_jobs_run_on_single_file_tables(spark, sf001):
     out = S.streaming_yearly_trend(spark, sf001)
     batch = reports.yearly_trend(cleaning.clean_sales(read_price_paid(spark, sf001)))
     assert sorted(r[:2] for r in out.collect()) == sorted(r[:2] for r in batch.collect())
+
+
+SQL_CASES = [
+    (S.streaming_yearly_trend, S.STREAMING_YEARLY_TREND_SQL),
+    (S.streaming_received_month_counts, S.STREAMING_RECEIVED_MONTH_COUNTS_SQL),
+    (S.streaming_sale_ingest, S.STREAMING_SALE_INGEST_SQL),
+    (S.streaming_register_upsert, S.STREAMING_REGISTER_UPSERT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_table_streams_match_reference_sql(spark, sf01, job, sql):
+    from conftest import assert_same_rows, duckdb_frame, spark_frame
+
+    assert_same_rows(spark_frame(job(spark, sf01)), duckdb_frame(sf01, sql))
