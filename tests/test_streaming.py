@@ -186,3 +186,24 @@ def test_table_streams_match_reference_sql(spark, sf01, job, sql):
     from conftest import assert_same_rows, duckdb_frame, spark_frame
 
     assert_same_rows(spark_frame(job(spark, sf01)), duckdb_frame(sf01, sql))
+
+
+def test_row_key_tells_apart_rows_a_microsecond_apart(spark):
+    # Made up for the test: rows differing only in the last digit of a timestamp,
+    # or in where a null sits, or in text that mimics a separator.
+    import datetime
+
+    from pyspark.sql import types as T
+
+    schema = T.StructType([
+        T.StructField("a", T.StringType()), T.StructField("b", T.StringType()),
+        T.StructField("t", T.TimestampNTZType()),
+    ])
+    t0 = datetime.datetime(2024, 1, 1, 10, 0, 0, 123456)
+    t1 = datetime.datetime(2024, 1, 1, 10, 0, 0, 123457)
+    rows = [("x", None, t0), ("x", None, t1), (None, "x", t0), ("x", None, t0),
+            ("a:1", "b", t0), ("a", ":1b", t0), ("N", None, t0), (None, "N", t0)]
+    df = spark.createDataFrame(rows, schema)
+    keys = [r[0] for r in df.select(jobs.row_key(["a", "b", "t"])).collect()]
+    assert keys[0] == keys[3]
+    assert len(set(keys)) == 7
