@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelspark.operators import feed, profiling, reports
@@ -46,31 +47,44 @@ def feed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_file_audit(read_feed_lines(spark, folder))
 
 
-def ingest_feed(spark: SparkSession, feed_lines: DataFrame, sale_path: str, quarantine_path: str) -> None:
+def ingest_feed(
+    spark: SparkSession,
+    feed_lines: DataFrame,
+    sale_path: str,
+    quarantine_path: str,
+    manifest_path: str | None = None,
+) -> None:
     """Load delivered files into a sale table and a quarantine table.
 
-    Both tables are partitioned by file name and written with dynamic partition
-    overwrite, so loading a file again rewrites exactly its own rows: a rerun,
-    even after a failure half way, adds nothing.  Files already present in
-    either table are skipped before any parsing.
+    Files named in the manifest of loaded files are skipped.  The rest are
+    parsed once (the checked records are persisted for the two writes) and
+    written to both tables, partitioned by file name with dynamic partition
+    overwrite; only then are their names appended to the manifest.  A run that
+    fails part way leaves its files out of the manifest, and loading them again
+    rewrites exactly their own partitions, so a rerun adds nothing twice.
+    The manifest defaults to ``<sale_path>_files``.
     """
+    manifest_path = manifest_path or f"{sale_path.rstrip('/')}_files"
     pending = feed_lines
-    tables = [read_parquet_if_present(spark, p) for p in (sale_path, quarantine_path)]
-    loaded = [t.select("file_name").distinct() for t in tables if t is not None]
-    for done in loaded:
-        pending = pending.join(done, "file_name", "left_anti")
-    checked = feed.checked_records(pending)
-    for rows, path in (
-        (feed.valid_sales(checked), sale_path),
-        (feed.rejected_records(checked), quarantine_path),
-    ):
-        (
-            rows.hint("rebalance", "file_name")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(path)
-        )
+    manifest = read_parquet_if_present(spark, manifest_path)
+    if manifest is not None:
+        pending = pending.join(manifest.select("file_name").distinct(), "file_name", "left_anti")
+    checked = feed.checked_records(pending).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for rows, path in (
+            (feed.valid_sales(checked), sale_path),
+            (feed.rejected_records(checked), quarantine_path),
+        ):
+            (
+                rows.hint("rebalance", "file_name")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("file_name")
+                .parquet(path)
+            )
+    finally:
+        checked.unpersist()
+    pending.select("file_name").distinct().write.mode("append").parquet(manifest_path)
 
 
 def price_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:

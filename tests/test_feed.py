@@ -168,3 +168,21 @@ def test_exploration_writes_the_raw_shape(spark, sf01):
     shape = result.shape.collect()[0]
     assert shape.n_columns == 9
     assert shape.n_rows == len(_expected(sf01))
+
+
+def test_ingest_recovers_a_half_finished_run(spark, sf01):
+    """A run that wrote the sale table but died before the rest is completed by a rerun."""
+    from parcelspark.operators import feed as ops
+
+    base = work_path(spark, "ingest-crash")
+    lines = read_feed_lines(spark, sf01)
+    # the first step of an interrupted run: only the sale table was written
+    (ops.valid_sales(ops.checked_records(lines)).write.mode("overwrite")
+        .partitionBy("file_name").parquet(f"{base}/s"))
+    J.ingest_feed(spark, lines, f"{base}/s", f"{base}/q")
+    exp = _expected(sf01)
+    assert spark.read.parquet(f"{base}/s").count() == sum(1 for e in exp if e[6] is None)
+    assert spark.read.parquet(f"{base}/q").count() == sum(1 for e in exp if e[6] is not None)
+    # a further rerun skips every file named in the manifest
+    J.ingest_feed(spark, lines, f"{base}/s", f"{base}/q")
+    assert spark.read.parquet(f"{base}/s").count() == sum(1 for e in exp if e[6] is None)
