@@ -10,7 +10,7 @@ and stops, which is how both scheduled jobs and tests run them.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,7 +18,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from parcelspark.functions.columns import all_present, sale_year
 from parcelspark.operators import model, register, requests
 from parcelspark.schema import PRICE_PAID_COLUMNS, REQUIRED_COLUMNS
-from parcelspark.sources.tables import read_parquet_if_present
 
 
 # Files read per micro-batch when a job is not told otherwise: a backlog is
@@ -44,8 +43,35 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _replace_table(batch: DataFrame, path: str) -> None:
-    batch.write.mode("overwrite").parquet(path)
+def write_batch_version(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write one micro-batch's rows as version ``batch_id`` of a small results table.
+
+    Each micro-batch owns its partition and writes it with dynamic partition
+    overwrite, so a replayed batch rewrites only its own rows and a failure
+    while writing never touches the versions already committed.
+    """
+    (
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def latest_versions(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest version of each key in a table written by ``write_batch_version``.
+
+    The table holds one row per key and micro-batch that changed it, which is
+    small for the bounded results kept this way (one row per year or month).
+    """
+    versions = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return (
+        versions.withColumn("_newest", F.row_number().over(w))
+        .filter(F.col("_newest") == 1)
+        .drop("_newest", "batch_id")
+    )
 
 
 def yearly_trend_stream(stream: DataFrame) -> DataFrame:
@@ -61,25 +87,27 @@ def yearly_trend_stream(stream: DataFrame) -> DataFrame:
     )
 
 
+YEARLY_TOTALS_SCHEMA = "sale_year int, n_sales bigint, avg_price double"
+
+
 def streaming_yearly_trend(spark: SparkSession, source: str, schema, checkpoint: str, sink: str,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Keep the yearly totals table current; no row is dropped for arriving late.
+    """Keep yearly totals current; no row is dropped for arriving late.
 
-    Complete output mode rewrites the whole (one row per year) table each
-    batch, which makes a replayed batch harmless.
+    Complete output mode hands every micro-batch the full totals (one row per
+    year), written as that batch's version of the totals table; the newest
+    version of each year is the current total.
     """
     totals = yearly_trend_stream(read_stream(spark, source, schema, files_per_batch))
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        _replace_table(
-            batch.select(
-                "sale_year", "n_sales", (F.col("price_sum") / F.col("n_sales")).alias("avg_price")
-            ),
-            sink,
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            "sale_year", "n_sales", (F.col("price_sum") / F.col("n_sales")).alias("avg_price")
         )
+        write_batch_version(rows, batch_id, sink)
 
     run_available(totals.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return spark.read.parquet(sink)
+    return latest_versions(spark, sink, ["sale_year"], YEARLY_TOTALS_SCHEMA)
 
 
 def _month_start(ts: str) -> F.Column:
@@ -108,19 +136,6 @@ def received_month_counts_stream(stream: DataFrame, lateness: str) -> DataFrame:
     )
 
 
-def upsert_small_table(spark: SparkSession, changed: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace rows of a small keyed results table by the changed rows.
-
-    Written to suit results of bounded size (one row per month and status):
-    the merged table is checkpointed, then written over the old one.
-    """
-    current = read_parquet_if_present(spark, path)
-    merged = changed
-    if current is not None:
-        merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-
-
 MONTH_COUNTS_SCHEMA = "received_month date, record_status string, n_records bigint"
 
 
@@ -174,16 +189,24 @@ def late_window_counts_stream(stream: DataFrame, lateness: str) -> DataFrame:
     )
 
 
+LATE_COUNTS_SCHEMA = "transfer_month date, n_sales bigint"
+
+
 def streaming_late_window_counts(spark: SparkSession, source: str, schema, checkpoint: str,
                                  sink: str, lateness: str = "90 days",
                                  files_per_batch: int | None = None) -> DataFrame:
+    """Clean sales per month of transfer, dropping records beyond ``lateness``.
+
+    Update mode hands each micro-batch the months it changed, written as that
+    batch's version; the newest version of each month is its count.
+    """
     counts = late_window_counts_stream(read_stream(spark, source, schema, files_per_batch), lateness)
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        upsert_small_table(batch.sparkSession, batch, sink, ["transfer_month"])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_version(batch, batch_id, sink)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return spark.read.parquet(sink)
+    return latest_versions(spark, sink, ["transfer_month"], LATE_COUNTS_SCHEMA)
 
 
 def row_key(columns: list[str]) -> F.Column:

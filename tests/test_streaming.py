@@ -207,3 +207,14 @@ def test_row_key_tells_apart_rows_a_microsecond_apart(spark):
     keys = [r[0] for r in df.select(jobs.row_key(["a", "b", "t"])).collect()]
     assert keys[0] == keys[3]
     assert len(set(keys)) == 7
+
+
+def test_batch_versions_survive_replays(spark):
+    path = work_path(spark, "versions")
+    first = spark.createDataFrame([(1, 10), (2, 20)], "k int, v bigint")
+    jobs.write_batch_version(first, 0, path)
+    changed = spark.createDataFrame([(2, 25)], "k int, v bigint")
+    jobs.write_batch_version(changed, 1, path)
+    jobs.write_batch_version(changed, 1, path)  # the same batch replayed
+    got = sorted(tuple(r) for r in jobs.latest_versions(spark, path, ["k"], "k int, v bigint").collect())
+    assert got == [(1, 10), (2, 25)]
