@@ -147,3 +147,39 @@ def test_dirty_csv_with_inferred_types(spark, dirty):
     assert types["Id"] == "int"
     assert types["Price"] == "string"  # 'abc' keeps the column as text
     assert inferred.count() == 13
+
+
+def test_csv_to_saved_model_end_to_end(spark, sf01):
+    """Sales written as CSV text, read back, typed, cleaned, studied, saved and reloaded."""
+    from parcelspark.operators import model as ops
+    from parcelspark.plans.experiment import run_price_study
+    from parcelspark.schema import PRICE_PAID_COLUMNS
+
+    records = read_price_paid(spark, sf01)
+    folder = work_path(spark, "sales-csv")
+    (records.write.option("header", "true").option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        .csv(folder))
+    text = read_sales_csv(spark, folder)
+    assert all(t == "string" for _, t in text.dtypes) and text.columns == PRICE_PAID_COLUMNS
+    typed = text.select(
+        *[
+            parse_price(c).alias(c) if c == "price"
+            else F.col(c).cast("timestamp_ntz").alias(c) if c in ("transfer_date", "received_at")
+            else F.col(c)
+            for c in PRICE_PAID_COLUMNS
+        ]
+    )
+    from_csv = run_price_study(spark, typed, work_path(spark, "csv-study"))
+    from_parquet = run_price_study(spark, records, work_path(spark, "parquet-study"))
+    a = {r.split: r for r in from_csv.metrics.collect()}
+    b = {r.split: r for r in from_parquet.metrics.collect()}
+    assert a.keys() == b.keys() == {"train", "test"}
+    for k in a:
+        assert a[k].n_rows == b[k].n_rows
+        assert a[k].rmse == pytest.approx(b[k].rmse, rel=1e-9)
+    reloaded = ops.load_model(from_csv.model_path)
+    study = prepare_study(cleaning.clean_sales(records))
+    direct = scored_rows(from_parquet.model, study, "test").select("transaction_id", "price", "prediction")
+    again = scored_rows(reloaded, study, "test").select("transaction_id", "price", "prediction")
+    assert sorted(direct.collect()) == sorted(again.collect())
