@@ -22,6 +22,9 @@ from parcelspark.sources.tables import read_parquet_if_present
 
 DELETE = "D"
 BUCKET = "bucket"
+# Hidden sub-folder (Spark readers skip names starting with '_') recording the
+# bucket count a register was built with.
+LAYOUT = "_layout"
 REGISTER_COLUMNS = [c for c in PRICE_PAID_COLUMNS if c != "record_status"]
 
 
@@ -84,7 +87,13 @@ def upsert_register(
     incoming = latest_records(batch.select(*PRICE_PAID_COLUMNS)).withColumn(
         BUCKET, bucket_of(n_buckets)
     )
+    layout_path = f"{path.rstrip('/')}/{LAYOUT}"
     state = read_parquet_if_present(spark, path)
+    layout = read_parquet_if_present(spark, layout_path)
+    if layout is not None:
+        stored = layout.first()["n_buckets"]
+        if stored != n_buckets:
+            raise ValueError(f"register at {path} has {stored} buckets, not {n_buckets}")
     if state is not None:
         touched = [
             row[0] for row in batch.select(bucket_of(n_buckets)).distinct().collect()
@@ -106,6 +115,10 @@ def upsert_register(
         .partitionBy(BUCKET)
         .parquet(path)
     )
+    if layout is None:
+        spark.createDataFrame([(n_buckets,)], "n_buckets int").write.mode(
+            "overwrite"
+        ).parquet(layout_path)
 
 
 def read_register(spark: SparkSession, path: str) -> DataFrame:

@@ -142,3 +142,13 @@ def test_register_rules_on_odd_records(spark):
     register.upsert_register(spark, later, path, n_buckets=4)  # older records arrive late
     again = {r.transaction_id: r.price for r in register.read_register(spark, path).collect()}
     assert again == live
+
+
+def test_register_refuses_another_bucket_count(spark, sf001):
+    records = read_price_paid(spark, sf001)
+    path = work_path(spark, "register-layout")
+    register.upsert_register(spark, records, path, n_buckets=8)
+    register.upsert_register(spark, records, path, n_buckets=8)
+    with pytest.raises(ValueError, match="8 buckets, not 16"):
+        register.upsert_register(spark, records, path, n_buckets=16)
+    assert register.read_register(spark, path).count() == register.register_merge(records).count()
