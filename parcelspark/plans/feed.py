@@ -126,3 +126,75 @@ def sales_exploration_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Scan, type and clean delivered files; write and return the county-type report."""
     out = work_path(spark, "exploration")
     return explore_feed(spark, read_feed_lines(spark, folder), out).report
+
+
+# Reference SQL (DuckDB) for the feed jobs.  Fields are split by a quote-aware
+# pattern over ',' || line (every field then follows a comma), unquoted, and
+# empty fields become null.
+_FEED_RECORDS = """recs AS (
+  SELECT file_name, line_no, line,
+         regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+  FROM feed_lines
+  WHERE line <> '' AND line <> 'TransactionId,Price,Date,PropertyType,NewBuild,Duration,TownCity,County,Postcode'),
+unquoted AS (
+  SELECT file_name, line_no, line, len(raw) AS n_fields,
+         list_transform(raw, lambda x: CASE WHEN length(x) >= 2 AND x[1] = '"' AND x[length(x)] = '"'
+                                       THEN replace(substr(x, 2, length(x) - 2), '""', '"')
+                                       ELSE x END) AS v
+  FROM recs),
+fields AS (
+  SELECT file_name, line_no, line, n_fields,
+         nullif(v[1], '') AS transaction_id, nullif(v[2], '') AS price,
+         nullif(v[3], '') AS sale_date, nullif(v[4], '') AS property_type,
+         nullif(v[5], '') AS new_build, nullif(v[6], '') AS tenure, nullif(v[7], '') AS town,
+         nullif(v[8], '') AS county, nullif(v[9], '') AS postcode
+  FROM unquoted),
+typed AS (
+  SELECT file_name, line_no, line, n_fields, transaction_id,
+         CASE WHEN regexp_full_match(price, '[0-9]+') THEN TRY_CAST(price AS BIGINT) END AS price,
+         CASE WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2})?')
+              THEN TRY_CAST(substr(sale_date, 1, 10) AS DATE) END AS sale_date,
+         property_type, new_build, tenure, town, county, postcode
+  FROM fields),
+checked AS (
+  SELECT *, CASE WHEN n_fields <> 9 THEN 'field_count'
+                 WHEN price IS NULL THEN 'price'
+                 WHEN sale_date IS NULL THEN 'date'
+                 WHEN property_type IS NULL THEN 'property_type'
+                 WHEN county IS NULL THEN 'county' END AS reason
+  FROM typed)"""
+
+CSV_SCAN_SQL = f"""WITH {_FEED_RECORDS}
+SELECT file_name, line_no, transaction_id, price, sale_date, property_type, new_build, tenure,
+       town, county, postcode
+FROM fields"""
+
+CONVERT_TYPES_SQL = f"""WITH {_FEED_RECORDS}
+SELECT file_name, line_no, transaction_id, price, sale_date, property_type, new_build, tenure,
+       town, county, postcode
+FROM typed"""
+
+INVALID_SALES_QUARANTINE_SQL = f"""WITH {_FEED_RECORDS}
+SELECT file_name, line_no, line, reason FROM checked WHERE reason IS NOT NULL"""
+
+FEED_FILE_AUDIT_SQL = f"""WITH {_FEED_RECORDS}
+SELECT l.file_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE l.line = 'TransactionId,Price,Date,PropertyType,NewBuild,Duration,TownCity,County,Postcode') AS n_header,
+       count(*) FILTER (WHERE l.line = '') AS n_empty,
+       count(c.line_no) AS n_records,
+       count(c.line_no) FILTER (WHERE c.reason IS NULL) AS n_valid,
+       count(c.line_no) FILTER (WHERE c.reason IS NOT NULL) AS n_rejected
+FROM feed_lines l LEFT JOIN checked c ON l.file_name = c.file_name AND l.line_no = c.line_no
+GROUP BY l.file_name"""
+
+PRICE_FEED_INGEST_SQL = f"""WITH {_FEED_RECORDS}
+SELECT file_name, line_no, transaction_id, price, sale_date AS transfer_date, property_type,
+       new_build, tenure AS duration, town AS town_city, county, postcode
+FROM checked WHERE reason IS NULL"""
+
+SALES_EXPLORATION_ETL_SQL = f"""WITH {_FEED_RECORDS}
+SELECT county, property_type, count(*) AS n_sales, avg(price) / 1000000.0 AS avg_price_millions
+FROM typed
+WHERE price IS NOT NULL AND sale_date IS NOT NULL AND property_type IS NOT NULL
+  AND county IS NOT NULL
+GROUP BY 1, 2"""

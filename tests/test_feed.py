@@ -186,3 +186,22 @@ def test_ingest_recovers_a_half_finished_run(spark, sf01):
     # a further rerun skips every file named in the manifest
     J.ingest_feed(spark, lines, f"{base}/s", f"{base}/q")
     assert spark.read.parquet(f"{base}/s").count() == sum(1 for e in exp if e[6] is None)
+
+
+SQL_CASES = [
+    (J.csv_scan, J.CSV_SCAN_SQL),
+    (J.convert_types, J.CONVERT_TYPES_SQL),
+    (J.invalid_sales_quarantine, J.INVALID_SALES_QUARANTINE_SQL),
+    (J.feed_file_audit, J.FEED_FILE_AUDIT_SQL),
+    (J.price_feed_ingest, J.PRICE_FEED_INGEST_SQL),
+    (J.sales_exploration_etl, J.SALES_EXPLORATION_ETL_SQL),
+]
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_reference_sql(spark, name, job, sql):
+    from conftest import assert_same_rows, duckdb_frame, spark_frame
+
+    folder = os.path.join(data_root(), name)
+    assert_same_rows(spark_frame(job(spark, folder)), duckdb_frame(folder, sql))
