@@ -36,11 +36,11 @@ def run_price_study(spark: SparkSession, records: DataFrame, out: str) -> StudyR
     """
     shape = profiling.table_shape(records)
     shape.write.mode("overwrite").parquet(f"{out}/shape")
-    clean = cleaning.clean_sales(records)
-    reports.yearly_trend(clean).write.mode("overwrite").parquet(f"{out}/yearly_trend")
-    reports.county_summary(clean).write.mode("overwrite").parquet(f"{out}/county_summary")
-    study = prepare_study(clean, persist=True)
+    study = prepare_study(cleaning.clean_sales(records), persist=True)
     try:
+        # The reports read the persisted clean rows rather than scanning the source again.
+        reports.yearly_trend(study.rows).write.mode("overwrite").parquet(f"{out}/yearly_trend")
+        reports.county_summary(study.rows).write.mode("overwrite").parquet(f"{out}/county_summary")
         fitted = fit_study(study)
         model_path = f"{out}/model"
         model.save_model(fitted, model_path)
