@@ -152,3 +152,16 @@ def test_register_refuses_another_bucket_count(spark, sf001):
     with pytest.raises(ValueError, match="8 buckets, not 16"):
         register.upsert_register(spark, records, path, n_buckets=16)
     assert register.read_register(spark, path).count() == register.register_merge(records).count()
+
+
+def test_study_reports_equal_the_report_jobs(spark):
+    from parcelspark.plans import reports as R
+
+    folder = os.path.join(data_root(), "odd")
+    out = work_path(spark, "study-reports")
+    E.run_price_study(spark, read_price_paid(spark, folder), out)
+    for name, job in [("yearly_trend", R.yearly_trend), ("county_summary", R.county_summary)]:
+        written = sorted(map(str, spark.read.parquet(f"{out}/{name}").collect()))
+        assert written == sorted(map(str, job(spark, folder).collect()))
+    preview = spark.read.parquet(f"{out}/preview").collect()
+    assert [tuple(r) for r in preview] == [tuple(r) for r in M.prediction_preview(spark, folder).collect()]
