@@ -57,3 +57,17 @@ def test_rollup_expands_only_aggregated_rows(spark, sf001, capsys):
     tree = plan.split("\n\n")[0]
     assert tree.index("Expand") < tree.index("Scan parquet")
     assert tree.count("Exchange") >= 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [reports.county_summary, reports.tenure_mix_by_county, reports.median_price_by_county,
+     reports.distinct_towns_by_county, reports.town_summary],
+    ids=lambda j: j.__name__,
+)
+def test_county_reports_aggregate_before_the_shuffle(spark, sf001, job, capsys):
+    """A county holding a large share of rows costs one partial row per task."""
+    plan = _plan(job(spark, sf001), capsys)
+    tree = plan.split("\n\n")[0]
+    below_first_exchange = tree[tree.rindex("Exchange"):]
+    assert "HashAggregate" in below_first_exchange or "ObjectHashAggregate" in below_first_exchange

@@ -181,11 +181,13 @@ SQL_CASES = [
 ]
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
-def test_table_streams_match_reference_sql(spark, sf01, job, sql):
+def test_table_streams_match_reference_sql(spark, name, job, sql):
     from conftest import assert_same_rows, duckdb_frame, spark_frame
 
-    assert_same_rows(spark_frame(job(spark, sf01)), duckdb_frame(sf01, sql))
+    folder = os.path.join(data_root(), name)
+    assert_same_rows(spark_frame(job(spark, folder)), duckdb_frame(folder, sql))
 
 
 def test_row_key_tells_apart_rows_a_microsecond_apart(spark):
