@@ -17,6 +17,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def table_folder(name: str) -> str:
+    """A folder of test tables under TEST_DATA_DIR; tests skip if it is absent."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, app_name="parcelspark-tests")

@@ -19,7 +19,7 @@ from parcelspark.schema import FEED_FIELDS, FEED_HEADER
 from parcelspark.session import work_path
 from parcelspark.sources.tables import read_feed_lines
 
-from conftest import data_root
+from conftest import table_folder
 
 
 def _lines(folder):
@@ -77,7 +77,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("name", FOLDERS)
 def test_csv_scan_and_types(spark, name):
-    folder = os.path.join(data_root(), name)
+    folder = table_folder(name)
     expected = {(f, n): (rec, p, d) for f, n, _, rec, p, d, _ in _expected(folder)}
     scanned = {(r["file_name"], r["line_no"]): r for r in J.csv_scan(spark, folder).collect()}
     assert scanned.keys() == expected.keys()
@@ -91,7 +91,7 @@ def test_csv_scan_and_types(spark, name):
 
 @pytest.mark.parametrize("name", FOLDERS)
 def test_quarantine_reasons(spark, name):
-    folder = os.path.join(data_root(), name)
+    folder = table_folder(name)
     expected = {(f, n, line, reason) for f, n, line, _, _, _, reason in _expected(folder) if reason}
     got = {tuple(r) for r in J.invalid_sales_quarantine(spark, folder).collect()}
     assert got == expected
@@ -201,7 +201,7 @@ SQL_CASES = [
 @pytest.mark.parametrize("name", FOLDERS)
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_matches_reference_sql(spark, name, job, sql):
-    from conftest import assert_same_rows, duckdb_frame, spark_frame
+    from conftest import assert_same_rows, duckdb_frame, spark_frame, table_folder
 
-    folder = os.path.join(data_root(), name)
+    folder = table_folder(name)
     assert_same_rows(spark_frame(job(spark, folder)), duckdb_frame(folder, sql))

@@ -139,9 +139,9 @@ def test_medians_and_quantiles_within_rank_error(spark, name):
 
     import pandas as pd
 
-    from conftest import data_root
+    from conftest import table_folder
 
-    folder = os.path.join(data_root(), name)
+    folder = table_folder(name)
     pdf = pd.read_parquet(os.path.join(folder, "price_paid.parquet"))
     pdf = pdf.dropna(subset=["price", "property_type", "county", "transfer_date"])
     clean = cleaning.clean_sales(read_price_paid(spark, folder))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelspark.operators import features, model
 from parcelspark.plans import model as M
 
-from conftest import assert_same_rows, data_root, duckdb_frame, spark_frame
+from conftest import assert_same_rows, duckdb_frame, spark_frame, table_folder
 
 SQL_CASES = [
     (M.category_dictionary, M.CATEGORY_DICTIONARY_SQL),
@@ -25,7 +25,7 @@ SQL_CASES = [
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_matches_reference_sql(spark, name, job, sql):
-    folder = os.path.join(data_root(), name)
+    folder = table_folder(name)
     assert_same_rows(spark_frame(job(spark, folder)), duckdb_frame(folder, sql))
 
 

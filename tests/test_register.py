@@ -17,7 +17,7 @@ from parcelspark.plans import requests as Q
 from parcelspark.session import work_path
 from parcelspark.sources.tables import read_price_paid
 
-from conftest import assert_same_rows, data_root, duckdb_frame, spark_frame
+from conftest import assert_same_rows, duckdb_frame, spark_frame, table_folder
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -34,12 +34,12 @@ FOLDERS = ["sf0.01", "odd"]
     ids=["register_merge", "register_yearly_trend", "resubmitted", "unseen"],
 )
 def test_matches_reference_sql(spark, name, job, sql):
-    folder = os.path.join(data_root(), name)
+    folder = table_folder(name)
     assert_same_rows(spark_frame(job(spark, folder)), duckdb_frame(folder, sql))
 
 
 def test_upsert_in_batches_equals_whole(spark):
-    folder = os.path.join(data_root(), "odd")
+    folder = table_folder("odd")
     records = read_price_paid(spark, folder)
     whole = sorted(tuple(r) for r in register.register_merge(records).collect())
     # three batches by publication time, applied out of order, one replayed
@@ -52,7 +52,7 @@ def test_upsert_in_batches_equals_whole(spark):
 
 
 def test_price_corrections_brute_force(spark):
-    folder = os.path.join(data_root(), "odd")
+    folder = table_folder("odd")
     pdf = pd.read_parquet(os.path.join(folder, "price_paid.parquet")).drop_duplicates()
     expected = set()
     for tid, g in pdf.groupby("transaction_id"):
@@ -157,7 +157,7 @@ def test_register_refuses_another_bucket_count(spark, sf001):
 def test_study_reports_equal_the_report_jobs(spark):
     from parcelspark.plans import reports as R
 
-    folder = os.path.join(data_root(), "odd")
+    folder = table_folder("odd")
     out = work_path(spark, "study-reports")
     E.run_price_study(spark, read_price_paid(spark, folder), out)
     for name, job in [("yearly_trend", R.yearly_trend), ("county_summary", R.county_summary)]:

@@ -20,7 +20,7 @@ from parcelspark.session import work_path
 from parcelspark.sources.tables import read_price_paid, read_valuation_requests
 from parcelspark.streaming import jobs
 
-from conftest import data_root
+from conftest import table_folder
 
 
 def _sorted(rows):
@@ -44,7 +44,7 @@ def _deliver(files, landing):
 
 @pytest.fixture(scope="module")
 def published(spark):
-    folder = os.path.join(data_root(), "odd")
+    folder = table_folder("odd")
     records = read_price_paid(spark, folder)
     base = work_path(spark, "published")
     files = _cut(spark, records, "received_at", base, 5)
@@ -184,9 +184,9 @@ SQL_CASES = [
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_table_streams_match_reference_sql(spark, name, job, sql):
-    from conftest import assert_same_rows, duckdb_frame, spark_frame
+    from conftest import assert_same_rows, duckdb_frame, spark_frame, table_folder
 
-    folder = os.path.join(data_root(), name)
+    folder = table_folder(name)
     assert_same_rows(spark_frame(job(spark, folder)), duckdb_frame(folder, sql))
 
 
