@@ -2,6 +2,7 @@
 
 from parcelspark.sources.tables import (
     read_feed_lines,
+    read_parquet_if_present,
     read_price_paid,
     read_table,
     read_valuation_requests,
@@ -18,6 +19,7 @@ __all__ = [
     "parse_feed_lines",
     "read_feed_files",
     "read_feed_lines",
+    "read_parquet_if_present",
     "read_price_paid",
     "read_sales_csv",
     "read_table",
