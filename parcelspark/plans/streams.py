@@ -33,6 +33,7 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def streaming_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sale count and mean price kept current as sale records are published."""
     checkpoint, sink = _paths(spark, "stream-yearly")
     return jobs.streaming_yearly_trend(
         spark, table_files(folder, "price_paid"), PRICE_PAID_SCHEMA, checkpoint, sink
@@ -40,6 +41,7 @@ def streaming_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_received_month_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per publication month and status; each month emitted once complete."""
     checkpoint, sink = _paths(spark, "stream-received")
     return jobs.streaming_received_month_counts(
         spark, table_files(folder, "price_paid"), PRICE_PAID_SCHEMA, checkpoint, sink
@@ -47,6 +49,7 @@ def streaming_received_month_counts(spark: SparkSession, folder: str) -> DataFra
 
 
 def streaming_late_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per month of transfer as published, dropping records beyond the allowed lateness."""
     checkpoint, sink = _paths(spark, "stream-late")
     return jobs.streaming_late_window_counts(
         spark, table_files(folder, "price_paid"), PRICE_PAID_SCHEMA, checkpoint, sink
@@ -54,6 +57,7 @@ def streaming_late_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_sale_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, never-seen-before sale records appended exactly once as they are published."""
     checkpoint, sink = _paths(spark, "stream-ingest")
     return jobs.streaming_sale_ingest(
         spark, table_files(folder, "price_paid"), PRICE_PAID_SCHEMA, checkpoint, sink
@@ -61,6 +65,7 @@ def streaming_sale_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The register of sales merged from each micro-batch of published records."""
     checkpoint, sink = _paths(spark, "stream-register")
     return jobs.streaming_register_upsert(
         spark, table_files(folder, "price_paid"), PRICE_PAID_SCHEMA, checkpoint, sink
