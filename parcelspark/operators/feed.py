@@ -42,10 +42,14 @@ def first_failure() -> F.Column:
 
 
 def checked_records(feed_lines: DataFrame) -> DataFrame:
-    """Every record line parsed, typed and given its rejection reason (null if valid)."""
+    """Every record line parsed, typed and given its rejection reason (null if valid).
+
+    The finished record passes through a generator, so a filter on the reason stays
+    above it and each line is parsed once.
+    """
     records = feed_lines.filter(is_record_line(F.col("line")))
-    typed = convert_types(parse_feed_lines(records))
-    return typed.withColumn("reason", first_failure())
+    typed = convert_types(parse_feed_lines(records)).withColumn("reason", first_failure())
+    return typed.select(F.explode(F.array(F.struct("*"))).alias("record")).select("record.*")
 
 
 def valid_sales(checked: DataFrame) -> DataFrame:

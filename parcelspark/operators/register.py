@@ -135,9 +135,9 @@ def price_corrections(records: DataFrame) -> DataFrame:
 
     The previous values come from the same transaction's latest added or
     changed record strictly earlier in ``received_at`` (a range frame over
-    microseconds), all null when there is none.  Repeated deliveries are
-    collapsed first, by a partial aggregate over the six columns used, so a
-    record delivered many times adds one row to its transaction's window.
+    microseconds), all null when there is none.  Repeated deliveries, equal in
+    every column, are collapsed first by a partial aggregate, so a record
+    delivered many times adds one row to its transaction's window.
     """
     prior = F.when(
         F.col("record_status").isin("A", "C"),
@@ -152,10 +152,7 @@ def price_corrections(records: DataFrame) -> DataFrame:
         .orderBy(_micros("received_at"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    distinct = records.select(
-        "transaction_id", "received_at", "record_status", "price", "property_type", "duration"
-    ).dropDuplicates()
-    with_prev = distinct.select(
+    with_prev = records.dropDuplicates().select(
         "transaction_id",
         "received_at",
         "record_status",

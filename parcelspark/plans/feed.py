@@ -93,7 +93,8 @@ def price_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     sale_path, quarantine_path = f"{base}/sales", f"{base}/quarantine"
     lines = read_feed_lines(spark, folder)
     ingest_feed(spark, lines, sale_path, quarantine_path)
-    return spark.read.parquet(sale_path).select(*SALE_COLUMNS)
+    schema = feed.valid_sales(feed.checked_records(lines)).schema
+    return spark.read.schema(schema).parquet(sale_path).select(*SALE_COLUMNS)
 
 
 @dataclass

@@ -48,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(LOCAL_DIR_KEY, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="parcelspark-")
         spark.conf.set(LOCAL_DIR_KEY, current)
     sc = spark.sparkContext

@@ -46,5 +46,7 @@ def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet folder written by an earlier run, or None when none exists yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

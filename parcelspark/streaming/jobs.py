@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from parcelspark.functions.columns import all_present, sale_year
 from parcelspark.operators import model, register, requests
 from parcelspark.schema import PRICE_PAID_COLUMNS, REQUIRED_COLUMNS
+from parcelspark.sources.tables import read_parquet_if_present
 
 
 # Files read per micro-batch when a job is not told otherwise: a backlog is
@@ -114,78 +115,56 @@ def _month_start(ts: str) -> F.Column:
     return F.trunc(F.col(ts), "month")
 
 
-def received_month_counts_stream(stream: DataFrame, lateness: str) -> DataFrame:
-    """Record counts per publication month and status, emitted once a month closes.
-
-    The watermark is on the month's end, so in append mode a month's counts are
-    written once publications have moved ``lateness`` past that month, and its
-    state is then dropped.  Records arrive in publication order, so nothing in
-    time is late.
-    """
-    month_end = F.add_months(_month_start("received_at"), 1).cast("timestamp")
-    return (
-        stream.withColumn("_month_end", month_end)
-        .withWatermark("_month_end", lateness)
-        .groupBy("_month_end", "record_status")
-        .agg(F.count(F.lit(1)).alias("n_records"))
-        .select(
-            F.add_months(F.col("_month_end").cast("date"), -1).alias("received_month"),
-            "record_status",
-            "n_records",
-        )
-    )
-
-
 MONTH_COUNTS_SCHEMA = "received_month date, record_status string, n_records bigint"
 
 
 def month_counts(records: DataFrame) -> DataFrame:
-    """Batch record counts per publication month and status."""
+    """Record counts per publication month and status."""
     return records.groupBy(
         _month_start("received_at").alias("received_month"), "record_status"
     ).agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def streaming_received_month_counts(spark: SparkSession, source: str, schema, checkpoint: str,
-                                    sink: str, lateness: str = "31 days",
-                                    files_per_batch: int | None = None) -> DataFrame:
-    """Emit each publication month's counts once, when complete; report all months.
-
-    Closed months go to a Parquet file sink exactly once (append mode).  The
-    months still open when the available input is consumed are counted by a
-    batch read of only the source's tail, records published after the last
-    closed month, which Parquet statistics on ``received_at`` prune to the
-    newest files.  The result is the closed months and the open ones.
+                                    sink: str, files_per_batch: int | None = None) -> DataFrame:
+    """Count records per publication month and status; publish each month once it is complete.
+
+    Running counts are kept for all months, one row per month and status, so no
+    record is lost however files are ordered or batched.  A month is complete when
+    a later one has begun; its counts then go to ``sink``, and once more only if an
+    older file still changes them.  Months still open are kept in ``<sink>_open``.
+    The result is both together.
     """
-    counts = received_month_counts_stream(read_stream(spark, source, schema, files_per_batch), lateness)
-    writer = counts.writeStream.format("parquet").option("path", sink).outputMode("append")
-    run_available(writer, checkpoint)
-    closed = spark.read.schema(MONTH_COUNTS_SCHEMA).parquet(sink)
-    last_closed = closed.agg(F.max("received_month")).first()[0]
-    tail = spark.read.schema(schema).parquet(source)
-    if last_closed is not None:
-        start = F.add_months(F.lit(last_closed), 1).cast("timestamp_ntz")
-        tail = tail.filter(F.col("received_at") >= start)
-    return closed.unionByName(month_counts(tail))
-
-
-def late_window_counts_stream(stream: DataFrame, lateness: str) -> DataFrame:
-    """Clean sales per month of transfer, dropping records later than ``lateness``.
-
-    The watermark follows the latest transfer date seen; a record whose
-    transfer month closed more than ``lateness`` before that is dropped.
+    keys = ["received_month", "record_status"]
+    open_path = f"{sink.rstrip('/')}_open"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        last = F.lit(batch.agg(F.max("received_month")).first()[0])
+        complete = batch.filter(F.col("received_month") < last)
+        if read_parquet_if_present(batch.sparkSession, sink) is not None:
+            complete = complete.exceptAll(latest_versions(batch.sparkSession, sink, keys, MONTH_COUNTS_SCHEMA))
+        write_batch_version(complete, batch_id, sink)
+        write_batch_version(batch.filter(F.col("received_month") >= last), batch_id, open_path)
+
+    counts = month_counts(read_stream(spark, source, schema, files_per_batch))
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    published = latest_versions(spark, sink, keys, MONTH_COUNTS_SCHEMA)
+    still_open = latest_versions(spark, open_path, keys, MONTH_COUNTS_SCHEMA)
+    return published.unionByName(still_open.join(published, keys, "left_anti"))
+
+
+def late_window_counts_stream(stream: DataFrame, lateness_days: int) -> DataFrame:
+    """Clean sales per month of transfer, without records published too late.
+
+    A record is too late if it was published more than ``lateness_days`` whole days
+    after the end of its transfer month.  That is decided row by row, so neither the
+    order nor the number of files in a batch matters.
     """
-    clean = stream.filter(all_present(*REQUIRED_COLUMNS))
-    month_end = F.add_months(_month_start("transfer_date"), 1).cast("timestamp")
-    return (
-        clean.withColumn("_month_end", month_end)
-        .withWatermark("_month_end", lateness)
-        .groupBy("_month_end")
-        .agg(F.count(F.lit(1)).alias("n_sales"))
-        .select(
-            F.add_months(F.col("_month_end").cast("date"), -1).alias("transfer_month"),
-            "n_sales",
-        )
+    month_end = F.add_months(_month_start("transfer_date"), 1)
+    in_time = F.date_diff("received_at", month_end) <= lateness_days
+    clean = stream.filter(all_present(*REQUIRED_COLUMNS)).filter(in_time)
+    return clean.groupBy(_month_start("transfer_date").alias("transfer_month")).agg(
+        F.count(F.lit(1)).alias("n_sales")
     )
 
 
@@ -193,14 +172,14 @@ LATE_COUNTS_SCHEMA = "transfer_month date, n_sales bigint"
 
 
 def streaming_late_window_counts(spark: SparkSession, source: str, schema, checkpoint: str,
-                                 sink: str, lateness: str = "90 days",
+                                 sink: str, lateness_days: int = 90,
                                  files_per_batch: int | None = None) -> DataFrame:
-    """Clean sales per month of transfer, dropping records beyond ``lateness``.
+    """Clean sales per month of transfer, dropping records beyond ``lateness_days``.
 
     Update mode hands each micro-batch the months it changed, written as that
     batch's version; the newest version of each month is its count.
     """
-    counts = late_window_counts_stream(read_stream(spark, source, schema, files_per_batch), lateness)
+    counts = late_window_counts_stream(read_stream(spark, source, schema, files_per_batch), lateness_days)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_version(batch, batch_id, sink)
@@ -244,7 +223,7 @@ def streaming_sale_ingest(spark: SparkSession, source: str, schema, checkpoint:
         .drop("_row")
     )
     run_available(fresh.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.parquet(sink)
+    return spark.read.schema(schema).parquet(sink)
 
 
 def streaming_register_upsert(spark: SparkSession, source: str, schema, checkpoint: str,

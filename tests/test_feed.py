@@ -205,3 +205,18 @@ def test_matches_reference_sql(spark, name, job, sql):
 
     folder = table_folder(name)
     assert_same_rows(spark_frame(job(spark, folder)), duckdb_frame(folder, sql))
+
+
+@pytest.mark.parametrize("price,n_sales", [("250000", 1), ("N/A", 0)])
+def test_ingest_keeps_file_names_and_survives_feeds_without_sales(spark, tmp_path, price, n_sales):
+    # Made up for the test: one delivered line in a file whose name looks like a number.
+    line = f"{{A}},{price},2020-01-31 00:00,D,N,F,ALBY,NORTH,AB1 2CD"
+    rows = spark.createDataFrame([("007", 1, line)], "file_name string, line_no int, line string")
+    rows.write.parquet(f"{tmp_path}/feed_lines.parquet")
+    loaded = J.price_feed_ingest(spark, str(tmp_path))
+    assert [r.file_name for r in loaded.collect()] == ["007"] * n_sales
+
+
+def test_quarantine_parses_each_line_once(spark, sf01):
+    plan = J.invalid_sales_quarantine(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 1

@@ -14,6 +14,7 @@ from parcelspark.plans import experiment as E
 from parcelspark.plans import model as M
 from parcelspark.plans import register as G
 from parcelspark.plans import requests as Q
+from parcelspark.schema import PRICE_PAID_SCHEMA
 from parcelspark.session import work_path
 from parcelspark.sources.tables import read_price_paid
 
@@ -74,6 +75,14 @@ def test_price_corrections_brute_force(spark):
         assert (row.old_price, row.old_property_type, row.old_duration) in index[key]
 
 
+def test_changes_that_differ_in_another_column_are_kept_apart(spark):
+    # Made up for the test: two change records of one time that differ only in street.
+    rows = spark.read.schema(PRICE_PAID_SCHEMA).parquet(os.path.join(table_folder("odd"), "price_paid.parquet"))
+    change = rows.filter("record_status = 'C'").limit(1)
+    other = change.withColumn("street", F.lit("ANOTHER STREET"))
+    assert register.price_corrections(change.union(other).union(change)).count() == 2
+
+
 def test_study_and_valuation(spark, sf01):
     out = work_path(spark, "study-test")
     result = E.run_price_study(spark, read_price_paid(spark, sf01), out)

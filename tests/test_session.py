@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from parcelspark.session import CHECKPOINT_DIR_KEY, LOCAL_DIR_KEY, shared_dir, work_path
 
 
@@ -27,6 +29,8 @@ class _Conf:
 
 
 class _Context:
+    master = "local[2]"
+
     def __init__(self, checkpoint=None):
         self.checkpoint = checkpoint
 
@@ -55,3 +59,10 @@ def test_without_a_setting_one_local_folder_is_made_and_kept():
     assert session.conf.get(LOCAL_DIR_KEY) == first
     assert session.sparkContext.getCheckpointDir() == first
     assert shared_dir(session) == first
+
+
+def test_a_cluster_needs_the_setting():
+    session = _Session({})
+    session.sparkContext.master = "spark://host:7077"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_KEY):
+        shared_dir(session)

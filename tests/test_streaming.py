@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,33 @@ def test_streaming_received_month_counts(spark, published):
     assert len(closed) >= len(expected) - 6
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3, 1000])
+@pytest.mark.parametrize("backwards", [False, True])
+def test_month_counts_do_not_depend_on_file_order_or_batches(spark, published, files_per_batch, backwards):
+    folder, records, files = published
+    base = work_path(spark, "s-order")
+    _deliver(files, f"{base}/in")
+    landed = sorted(os.listdir(f"{base}/in"), reverse=backwards)
+    for age, name in enumerate(landed):
+        os.utime(f"{base}/in/{name}", (1_700_000_000 + 60 * age,) * 2)
+    counts = jobs.streaming_received_month_counts(
+        spark, f"{base}/in", PRICE_PAID_SCHEMA, f"{base}/cp", f"{base}/out", files_per_batch=files_per_batch)
+    assert _sorted(map(tuple, counts.collect())) == _sorted(map(tuple, jobs.month_counts(records).collect()))
+    late = jobs.streaming_late_window_counts(
+        spark, f"{base}/in", PRICE_PAID_SCHEMA, f"{base}/cp2", f"{base}/out2", files_per_batch=files_per_batch)
+    expected = jobs.late_window_counts_stream(records, 90)
+    assert _sorted(map(tuple, late.collect())) == _sorted(map(tuple, expected.collect()))
+
+
+def test_late_sales_are_dropped_by_whole_days(spark, sf01):
+    counts = S.streaming_late_window_counts(spark, sf01)
+    clean = cleaning.clean_sales(read_price_paid(spark, sf01)).toPandas()
+    month_end = clean.transfer_date.dt.to_period("M").dt.end_time.dt.normalize() + pd.Timedelta(days=1)
+    in_time = (clean.received_at.dt.normalize() - month_end).dt.days <= 90
+    assert 0 < in_time.sum() < len(clean)
+    assert counts.agg(F.sum("n_sales")).first()[0] == in_time.sum()
+
+
 def test_streaming_sale_ingest_drops_repeats(spark, published):
     folder, records, files = published
     base = work_path(spark, "s-ingest")
@@ -129,7 +157,7 @@ def test_streaming_late_window_counts_keeps_timely_rows(spark, published):
     landing = f"{base}/in"
     _deliver(files, landing)
     got = jobs.streaming_late_window_counts(spark, landing, PRICE_PAID_SCHEMA, f"{base}/cp", f"{base}/out",
-                                            lateness="36500 days", files_per_batch=1)
+                                            lateness_days=36500, files_per_batch=1)
     clean = cleaning.clean_sales(records)
     expected = _sorted(tuple(r) for r in clean.groupBy(F.trunc("transfer_date", "month")).count().collect())
     assert _sorted(tuple(r) for r in got.collect()) == expected
@@ -137,7 +165,7 @@ def test_streaming_late_window_counts_keeps_timely_rows(spark, published):
     base2 = work_path(spark, "s-late2")
     _deliver(files, f"{base2}/in")
     strict = {r[0]: r[1] for r in jobs.streaming_late_window_counts(
-        spark, f"{base2}/in", PRICE_PAID_SCHEMA, f"{base2}/cp", f"{base2}/out", lateness="0 days", files_per_batch=1).collect()}
+        spark, f"{base2}/in", PRICE_PAID_SCHEMA, f"{base2}/cp", f"{base2}/out", lateness_days=0, files_per_batch=1).collect()}
     full = dict(expected)
     assert all(strict[m] <= full[m] for m in strict)
     assert sum(strict.values()) < sum(full.values())
