@@ -154,7 +154,7 @@ def seated_totals(table: pa.Table, burn_in: int, seed: int) -> pa.Table:
 
 
 def answers(table: pa.Table, model: Model, burn_in: int, samples: int, seed: int) -> pa.Table:
-    """For each word that a chunk asked for: its count, parent probability, and own part in each context."""
+    """For each word that a chunk asked for: its count, parent probability, and discounted customers in each context."""
     seating = Seating(table, seed)
     tables, parent = np.zeros(len(seating.tables)), np.zeros(len(seating.words))
     for step in range(burn_in + samples):
@@ -162,7 +162,7 @@ def answers(table: pa.Table, model: Model, burn_in: int, samples: int, seed: int
         if step >= burn_in:
             tables += seating.tables / samples
             parent += seating.parent_customers() / samples
-    own = (seating.customers - model.discount * tables) / (STRENGTH + model.customers[seating.context])
+    own = seating.customers - model.discount * tables
     count = np.bincount(seating.word, seating.customers, len(seating.words)).astype(np.int64)
     base = np.where(count > 0, (parent - model.parent_discount) / (STRENGTH + model.n_parent), model.unseen())
     own = own[seating.of_pair].astype(np.float32)
@@ -193,7 +193,7 @@ def scored(texts: pa.Table, answered: pa.Table, model: Model) -> pa.Table:
         pa.array(total((count > 0).astype(np.int64))),
         pa.array(np.full(len(texts), int(model.n_tokens), np.int64)),
         pa.array(total(simple)),
-        pa.array(total(np.log10(own[which] + back_off[context] * base))),
+        pa.array(total(np.log10(own[which] / (STRENGTH + model.customers[context]) + back_off[context] * base))),
     ]
     return pa.table(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

@@ -32,7 +32,7 @@ def kept_table(df: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP_KEY, None)
     spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         if before is None:
             spark.conf.unset(SHUFFLE_CLEANUP_KEY)
