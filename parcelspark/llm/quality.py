@@ -23,6 +23,8 @@ STOP_WORDS = (
     "le les des et est une pour dans qui pas sur au il elle du "
     "der die und das den von zu mit ist auf nicht ein eine für dem"
 ).split()
+#: One of them as a whole word, in any case.
+STOP_WORD_PATTERN = rf"(?i)(?<!{WORD_PATTERN[:-1]})(?:{'|'.join(STOP_WORDS)})(?!{WORD_PATTERN[:-1]})"
 
 
 class Rule(NamedTuple):
@@ -78,7 +80,7 @@ def word_measures(docs: DataFrame) -> DataFrame:
         .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
         .withColumn("n_lines", F.size("lines").cast("long"))
         .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
-        .withColumn("n_stop_words", F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long"))
+        .withColumn("n_stop_words", F.regexp_count(text, F.lit(STOP_WORD_PATTERN)).cast("long"))
         .drop("words", "lines", "windows", "ordered", "starts")
     )
 
