@@ -119,3 +119,12 @@ def train_test_split(
     and rows sharing a key always share a split.
     """
     return clean.withColumn("split", split_label(key, seed, fraction))
+
+
+def random_split(rows: DataFrame, seed: int = 42, fraction: float = 0.8) -> DataFrame:
+    """Label each row 'train' or 'test' by a seeded draw of its own, for rows without a key.
+
+    Equal rows can fall into different splits.  Draws follow the order of the input's
+    partitions, so save the result before using its splits in separate jobs.
+    """
+    return rows.withColumn("split", F.when(F.rand(seed) < fraction, "train").otherwise("test"))

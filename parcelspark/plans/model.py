@@ -97,6 +97,14 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return features.train_test_split(clean).select("transaction_id", "split")
 
 
+def keyless_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sales without their key, split at random into about 80% training and 20% test rows."""
+    rows = cleaning.clean_sales(read_price_paid(spark, folder)).select(
+        "price", "transfer_date", "property_type", "old_new", "duration", "town_city", "county"
+    )
+    return features.random_split(rows)
+
+
 def fit_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the price model on training rows; its intercept and six coefficients."""
     fitted = fit_study(_study(spark, folder))

@@ -53,6 +53,22 @@ VALUATION_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+# Sales of homes with their address, one row per sale.
+HOME_SALES_SCHEMA = T.StructType(
+    [
+        T.StructField("sale_id", T.LongType()),
+        T.StructField("price", T.LongType()),
+        T.StructField("transfer_date", T.TimestampNTZType()),
+        T.StructField("property_type", T.StringType()),
+        T.StructField("paon", T.StringType()),
+        T.StructField("saon", T.StringType()),
+        T.StructField("street", T.StringType()),
+        T.StructField("postcode", T.StringType()),
+        T.StructField("town_city", T.StringType()),
+        T.StructField("county", T.StringType()),
+    ]
+)
+
 # Header line of a delivered CSV file, and the names we give its nine fields.
 FEED_HEADER = "TransactionId,Price,Date,PropertyType,NewBuild,Duration,TownCity,County,Postcode"
 FEED_FIELDS = [

@@ -2,6 +2,7 @@
 
 from parcelspark.sources.tables import (
     read_feed_lines,
+    read_home_sales,
     read_parquet_if_present,
     read_price_paid,
     read_table,
@@ -19,6 +20,7 @@ __all__ = [
     "parse_feed_lines",
     "read_feed_files",
     "read_feed_lines",
+    "read_home_sales",
     "read_parquet_if_present",
     "read_price_paid",
     "read_sales_csv",

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from parcelspark.schema import (
     FEED_LINES_SCHEMA,
+    HOME_SALES_SCHEMA,
     PRICE_PAID_SCHEMA,
     VALUATION_REQUESTS_SCHEMA,
 )
@@ -42,6 +43,11 @@ def read_valuation_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "valuation_requests", VALUATION_REQUESTS_SCHEMA)
 
 
+def read_home_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of homes with their full address."""
+    return read_table(spark, folder, "home_sales", HOME_SALES_SCHEMA)
+
+
 def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet folder written by an earlier run, or None when none exists yet."""
     try:

@@ -42,7 +42,7 @@ def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
-TABLES = ["price_paid", "feed_lines", "valuation_requests"]
+TABLES = ["price_paid", "feed_lines", "valuation_requests", "home_sales"]
 
 
 def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
