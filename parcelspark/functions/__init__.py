@@ -4,6 +4,7 @@ from parcelspark.functions.columns import (
     all_present,
     parse_price,
     parse_sale_date,
+    row_key,
     sale_month,
     sale_year,
     split_label,
@@ -14,6 +15,7 @@ __all__ = [
     "all_present",
     "parse_price",
     "parse_sale_date",
+    "row_key",
     "sale_month",
     "sale_year",
     "split_label",

@@ -79,3 +79,21 @@ def train_flag(key: ColumnLike, seed: int = 42, fraction: float = 0.8) -> Column
 def split_label(key: ColumnLike, seed: int = 42, fraction: float = 0.8) -> Column:
     """'train' or 'test' by ``train_flag``."""
     return F.when(train_flag(key, seed, fraction), F.lit("train")).otherwise(F.lit("test"))
+
+
+def row_key(columns: list[str]) -> F.Column:
+    """A 256-bit digest of a whole row that tells apart any two different rows.
+
+    Each column is cast to text at full precision (timestamps keep their
+    microseconds) and written as 'N' for null or 'V<length>:<text>', so the
+    encoding is unambiguous whatever the text holds.
+    """
+    parts = []
+    for name in columns:
+        text = F.col(name).cast("string")
+        parts.append(
+            F.when(text.isNull(), F.lit("N")).otherwise(
+                F.concat(F.lit("V"), F.length(text).cast("string"), F.lit(":"), text)
+            )
+        )
+    return F.unhex(F.sha2(F.concat(*parts), 256))

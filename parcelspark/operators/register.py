@@ -1,15 +1,16 @@
 """The current register of sales, kept from added, changed and deleted records.
 
 Per transaction the record with the greatest ``received_at`` wins; at equal
-times a delete wins, and remaining ties are broken by every other column so the
+times a delete wins, and remaining ties are broken by every other column at hand so the
 outcome never depends on input order or partitioning.  A deleted transaction
 is kept as a tombstone in the stored register state, so an older record that
 arrives later cannot bring it back; the register itself shows live rows only.
 
-Stored state is Parquet partitioned by a hash bucket of ``transaction_id``.  A
-merge reads only the buckets a batch touches (static partition pruning on a
-list of at most ``n_buckets`` numbers), reduces them with the batch, and
-overwrites exactly those buckets.
+Stored state is a Parquet table that only ever grows: a merge appends the winning
+records of its batch, and reading picks the winner of each transaction.  Nothing
+committed is overwritten, so a merge that fails half-way loses nothing, and merging
+the batch again completes it.  ``compact_register`` writes the winners alone to a new
+table when superseded records have piled up.
 """
 
 from __future__ import annotations
@@ -17,22 +18,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelspark.schema import PRICE_PAID_COLUMNS
-from parcelspark.sources.tables import read_parquet_if_present
+from parcelspark.schema import PRICE_PAID_COLUMNS, PRICE_PAID_SCHEMA
 
 DELETE = "D"
-BUCKET = "bucket"
-# Hidden sub-folder (Spark readers skip names starting with '_') recording the
-# bucket count a register was built with.
-LAYOUT = "_layout"
 REGISTER_COLUMNS = [c for c in PRICE_PAID_COLUMNS if c != "record_status"]
 
 
-def _winner_order() -> list[F.Column]:
+def _winner_order(columns: list[str]) -> list[F.Column]:
     tie_breakers = [
         F.col(c).asc_nulls_last()
         for c in PRICE_PAID_COLUMNS
-        if c not in ("transaction_id", "received_at", "record_status")
+        if c in columns and c not in ("transaction_id", "received_at", "record_status")
     ]
     return [
         F.col("received_at").desc_nulls_last(),
@@ -47,9 +43,10 @@ def latest_records(records: DataFrame) -> DataFrame:
 
     A row-number-equals-one filter over a window partitioned by transaction:
     Spark applies a partial group limit before the shuffle, so repeated
-    deliveries and superseded records are dropped map-side.
+    deliveries and superseded records are dropped map-side.  ``records`` may lack
+    columns that the caller does not need; they are then neither read nor shuffled.
     """
-    w = Window.partitionBy("transaction_id").orderBy(*_winner_order())
+    w = Window.partitionBy("transaction_id").orderBy(*_winner_order(records.columns))
     return (
         records.withColumn("_rank", F.row_number().over(w))
         .filter(F.col("_rank") == 1)
@@ -61,7 +58,7 @@ def live_rows(state: DataFrame) -> DataFrame:
     """Register rows: the winning records that are not deletes, without status."""
     return state.filter(
         F.col("record_status").isNull() | (F.col("record_status") != F.lit(DELETE))
-    ).select(*REGISTER_COLUMNS)
+    ).select(*[c for c in REGISTER_COLUMNS if c in state.columns])
 
 
 def register_merge(records: DataFrame) -> DataFrame:
@@ -69,61 +66,33 @@ def register_merge(records: DataFrame) -> DataFrame:
     return live_rows(latest_records(records))
 
 
-def bucket_of(n_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("transaction_id"), F.lit(n_buckets)).cast("int")
+def upsert_register(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Merge a batch of records into the register state stored at ``path``.
 
+    Appends the batch's winning records, deletes as tombstones; the cost depends on
+    the batch alone.  Merging a batch again, or in another order, gives the same
+    register, since a record cannot beat itself.
+    """
+    latest_records(batch.select(*PRICE_PAID_COLUMNS)).write.mode("append").parquet(path)
+
+
+def register_state(spark: SparkSession, path: str) -> DataFrame:
+    """The winning record of each transaction in stored state, tombstones included."""
+    return latest_records(spark.read.schema(PRICE_PAID_SCHEMA).parquet(path))
 
-def upsert_register(
-    spark: SparkSession, batch: DataFrame, path: str, n_buckets: int = 64
-) -> None:
-    """Merge a batch of records into the register state stored at ``path``.
 
-    Upserts changed and added transactions and records deletes as tombstones.
-    Re-running a batch leaves the state unchanged, since the merge keeps the
-    winner of the union and a record cannot beat itself.  Merged buckets are
-    checkpointed before being written back over the buckets they were read
-    from; a first build has nothing to read and is written directly.
+def compact_register(spark: SparkSession, path: str, target: str) -> None:
+    """Write the state at ``path`` to the new table ``target`` without superseded records.
+
+    ``path`` stays as it is and in use until the caller turns to ``target``; fails if
+    ``target`` exists.
     """
-    incoming = latest_records(batch.select(*PRICE_PAID_COLUMNS)).withColumn(
-        BUCKET, bucket_of(n_buckets)
-    )
-    layout_path = f"{path.rstrip('/')}/{LAYOUT}"
-    state = read_parquet_if_present(spark, path)
-    layout = read_parquet_if_present(spark, layout_path)
-    if layout is not None:
-        stored = layout.first()["n_buckets"]
-        if stored != n_buckets:
-            raise ValueError(f"register at {path} has {stored} buckets, not {n_buckets}")
-    if state is not None:
-        touched = [
-            row[0] for row in batch.select(bucket_of(n_buckets)).distinct().collect()
-        ]
-        current = state.filter(F.col(BUCKET).isin(touched)).select(
-            *PRICE_PAID_COLUMNS, BUCKET
-        )
-        # Checkpointed because the write below replaces the buckets just read.
-        merged = latest_records(current.unionByName(incoming)).checkpoint(eager=True)
-    else:
-        merged = incoming
-    (
-        # Rebalancing by bucket sends each bucket to one or a few tasks, sized
-        # by adaptive execution, so a bucket gets a few large files rather
-        # than one small file from every task.
-        merged.hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-    if layout is None:
-        spark.createDataFrame([(n_buckets,)], "n_buckets int").write.mode(
-            "overwrite"
-        ).parquet(layout_path)
+    register_state(spark, path).write.mode("errorifexists").parquet(target)
 
 
 def read_register(spark: SparkSession, path: str) -> DataFrame:
     """Live register rows from stored state."""
-    return live_rows(spark.read.parquet(path))
+    return live_rows(register_state(spark, path))
 
 
 def _micros(ts: str) -> F.Column:

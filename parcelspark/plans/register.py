@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelspark.operators import cleaning, model, register, reports
 from parcelspark.plans.model import fit_study, prepare_study, scored_rows
+from parcelspark.schema import REQUIRED_COLUMNS
 from parcelspark.session import work_path
 from parcelspark.sources.tables import read_price_paid
 
@@ -24,7 +25,8 @@ def register_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Sales count and mean price per year over clean rows of the current register."""
-    live = register.register_merge(read_price_paid(spark, folder))
+    needed = ["transaction_id", "received_at", "record_status", *REQUIRED_COLUMNS]
+    live = register.register_merge(read_price_paid(spark, folder).select(*needed))
     return reports.yearly_trend(cleaning.clean_sales(live))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from parcelspark.functions.columns import all_present, sale_year
+from parcelspark.functions.columns import all_present, row_key, sale_year
 from parcelspark.operators import model, register, requests
 from parcelspark.schema import PRICE_PAID_COLUMNS, REQUIRED_COLUMNS
 from parcelspark.sources.tables import read_parquet_if_present
@@ -97,7 +97,7 @@ def streaming_yearly_trend(spark: SparkSession, source: str, schema, checkpoint:
 
     Complete output mode hands every micro-batch the full totals (one row per
     year), written as that batch's version of the totals table; the newest
-    version of each year is the current total.
+    version alone holds the current totals.
     """
     totals = yearly_trend_stream(read_stream(spark, source, schema, files_per_batch))
 
@@ -108,7 +108,9 @@ def streaming_yearly_trend(spark: SparkSession, source: str, schema, checkpoint:
         write_batch_version(rows, batch_id, sink)
 
     run_available(totals.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return latest_versions(spark, sink, ["sale_year"], YEARLY_TOTALS_SCHEMA)
+    versions = spark.read.schema(f"{YEARLY_TOTALS_SCHEMA}, batch_id bigint").parquet(sink)
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def _month_start(ts: str) -> F.Column:
@@ -188,24 +190,6 @@ def streaming_late_window_counts(spark: SparkSession, source: str, schema, check
     return latest_versions(spark, sink, ["transfer_month"], LATE_COUNTS_SCHEMA)
 
 
-def row_key(columns: list[str]) -> F.Column:
-    """A 256-bit digest of a whole row that tells apart any two different rows.
-
-    Each column is cast to text at full precision (timestamps keep their
-    microseconds) and written as 'N' for null or 'V<length>:<text>', so the
-    encoding is unambiguous whatever the text holds.
-    """
-    parts = []
-    for name in columns:
-        text = F.col(name).cast("string")
-        parts.append(
-            F.when(text.isNull(), F.lit("N")).otherwise(
-                F.concat(F.lit("V"), F.length(text).cast("string"), F.lit(":"), text)
-            )
-        )
-    return F.unhex(F.sha2(F.concat(*parts), 256))
-
-
 def streaming_sale_ingest(spark: SparkSession, source: str, schema, checkpoint: str, sink: str,
                           files_per_batch: int | None = None) -> DataFrame:
     """Append clean, never-seen-before rows to a sale table, exactly once.
@@ -230,8 +214,8 @@ def streaming_register_upsert(spark: SparkSession, source: str, schema, checkpoi
                               register_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge each micro-batch of records into the register by upsert and delete.
 
-    A replayed batch after a restart merges to the same state, since the merge
-    keeps the latest record per transaction.
+    Merges only append, so a failure never touches what is committed, and a batch
+    replayed after a restart leaves the register unchanged.
     """
     stream = read_stream(spark, source, schema, files_per_batch)
 

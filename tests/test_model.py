@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from parcelspark.operators import features, model
 from parcelspark.plans import model as M
+from parcelspark.plans.register import register_merge, register_price_model
 
 from conftest import assert_same_rows, duckdb_frame, spark_frame, table_folder
 
@@ -173,3 +176,39 @@ def test_fit_accepts_mllib_parameters(spark):
     ridge = model.fit_regression(assembled, regParam=1.0)
     assert ols.coefficients[0] == pytest.approx(1.4)
     assert 0 < ridge.coefficients[0] < 1.4
+
+
+@pytest.mark.parametrize("by", ["county", "sale_year"])
+def test_errors_by_group_match_brute_force(spark, sf01, by):
+    sales = pd.read_parquet(os.path.join(sf01, "price_paid.parquet"))
+    sales = sales.dropna(subset=["price", "property_type", "county", "transfer_date"])
+    sales["sale_year"] = sales["transfer_date"].dt.year
+    group = sales.drop_duplicates("transaction_id").set_index("transaction_id")[by]
+    found = M.predict_prices(spark, sf01).toPandas()
+    error = (found["prediction"] - found["price"]).groupby(found["transaction_id"].map(group))
+    job = M.residuals_by_county if by == "county" else M.prediction_error_by_year
+    got = {r[by]: r for r in job(spark, sf01).collect()}
+    assert set(got) == set(error.groups)
+    for key, errors in error:
+        assert got[key]["n_rows"] == len(errors)
+        assert got[key]["mean_error"] == pytest.approx(errors.mean(), rel=1e-6, abs=1e-3)
+        assert got[key]["rmse"] == pytest.approx(np.sqrt((errors**2).mean()), rel=1e-6)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_model_over_the_register_matches_least_squares(spark, name):
+    folder = table_folder(name)
+    live = register_merge(spark, folder).toPandas().dropna(subset=["price", "property_type", "county", "transfer_date"])
+    columns = [np.ones(len(live))]
+    for column in ["property_type", "old_new", "duration", "county"]:
+        counts = live[column].dropna().value_counts()
+        labels = sorted(counts.index, key=lambda label: (-counts[label], label.encode()))
+        columns.append(live[column].map({label: i for i, label in enumerate(labels)}).fillna(len(labels)))
+    x = np.column_stack([*columns, live["transfer_date"].dt.year, live["transfer_date"].dt.month]).astype(float)
+    y = live["price"].to_numpy(float)
+    train = np.array([hashlib.md5(f"42:{t}".encode()).hexdigest()[:8] < "cccccccc" for t in live["transaction_id"]])
+    beta = np.linalg.lstsq(x[train], y[train], rcond=None)[0]
+    got = {r["split"]: r for r in register_price_model(spark, folder).collect()}
+    for split, rows in [("train", train), ("test", ~train)]:
+        assert got[split]["n_rows"] == rows.sum()
+        assert got[split]["rmse"] == pytest.approx(np.sqrt(np.mean((x[rows] @ beta - y[rows]) ** 2)), rel=1e-6)

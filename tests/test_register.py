@@ -6,6 +6,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ def test_upsert_in_batches_equals_whole(spark):
     cuts = records.withColumn("b", F.ntile(3).over(Window.orderBy("received_at")))
     path = work_path(spark, "register-test")
     for b in [2, 1, 3, 2]:
-        register.upsert_register(spark, cuts.filter(F.col("b") == b).drop("b"), path, n_buckets=8)
+        register.upsert_register(spark, cuts.filter(F.col("b") == b).drop("b"), path)
     merged = sorted(tuple(r) for r in register.read_register(spark, path).collect())
     assert merged == whole
 
@@ -55,8 +56,10 @@ def test_upsert_in_batches_equals_whole(spark):
 def test_price_corrections_brute_force(spark):
     folder = table_folder("odd")
     pdf = pd.read_parquet(os.path.join(folder, "price_paid.parquet")).drop_duplicates()
+    # Only transactions with a change record can have a correction.
+    changed = pdf.loc[pdf.record_status == "C", "transaction_id"]
     expected = set()
-    for tid, g in pdf.groupby("transaction_id"):
+    for tid, g in pdf[pdf.transaction_id.isin(changed)].groupby("transaction_id"):
         for r in g[g.record_status == "C"].itertuples():
             prior = g[(g.received_at < r.received_at) & g.record_status.isin(["A", "C"])]
             if len(prior):
@@ -147,20 +150,36 @@ def test_register_rules_on_odd_records(spark):
 
     path = work_path(spark, "register-odd")
     later = spark.createDataFrame([rec("t1", 100, "A", 10), rec("t3", 300, "A", 10)], PRICE_PAID_SCHEMA)
-    register.upsert_register(spark, records, path, n_buckets=4)
-    register.upsert_register(spark, later, path, n_buckets=4)  # older records arrive late
+    register.upsert_register(spark, records, path)
+    register.upsert_register(spark, later, path)  # older records arrive late
     again = {r.transaction_id: r.price for r in register.read_register(spark, path).collect()}
     assert again == live
 
 
-def test_register_refuses_another_bucket_count(spark, sf001):
+def test_interrupted_merge_and_compaction_lose_nothing(spark, sf001):
     records = read_price_paid(spark, sf001)
-    path = work_path(spark, "register-layout")
-    register.upsert_register(spark, records, path, n_buckets=8)
-    register.upsert_register(spark, records, path, n_buckets=8)
-    with pytest.raises(ValueError, match="8 buckets, not 16"):
-        register.upsert_register(spark, records, path, n_buckets=16)
-    assert register.read_register(spark, path).count() == register.register_merge(records).count()
+    whole = sorted(map(str, register.register_merge(records).collect()))
+    older, newer = records.filter("year(received_at) < 2010"), records.filter("year(received_at) >= 2010")
+    path = work_path(spark, "register-interrupted")
+    register.upsert_register(spark, older, path)
+    before = set(os.listdir(path.removeprefix("file:")))
+    # As if the merge had died after publishing a part of its files, and then ran again.
+    register.upsert_register(spark, newer.filter("price % 3 = 0"), path)
+    register.upsert_register(spark, newer, path)
+    assert before - {"_SUCCESS"} <= set(os.listdir(path.removeprefix("file:")))
+    assert sorted(map(str, register.read_register(spark, path).collect())) == whole
+
+    register.compact_register(spark, path, f"{path}-compact")
+    assert sorted(map(str, register.read_register(spark, f"{path}-compact").collect())) == whole
+    stored = spark.read.parquet(f"{path}-compact")
+    assert stored.count() == stored.select("transaction_id").distinct().count()
+    with pytest.raises(AnalysisException):
+        register.compact_register(spark, path, f"{path}-compact")
+
+
+def test_yearly_trend_reads_only_what_it_needs(spark, sf001):
+    plan = G.register_yearly_trend(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "price" in plan and "street" not in plan and "paon" not in plan
 
 
 def test_study_reports_equal_the_report_jobs(spark):

@@ -14,6 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from parcelspark.functions import row_key
 from parcelspark.operators import cleaning, register, reports
 from parcelspark.plans import streams as S
 from parcelspark.schema import PRICE_PAID_SCHEMA, VALUATION_REQUESTS_SCHEMA
@@ -234,7 +235,7 @@ def test_row_key_tells_apart_rows_a_microsecond_apart(spark):
     rows = [("x", None, t0), ("x", None, t1), (None, "x", t0), ("x", None, t0),
             ("a:1", "b", t0), ("a", ":1b", t0), ("N", None, t0), (None, "N", t0)]
     df = spark.createDataFrame(rows, schema)
-    keys = [r[0] for r in df.select(jobs.row_key(["a", "b", "t"])).collect()]
+    keys = [r[0] for r in df.select(row_key(["a", "b", "t"])).collect()]
     assert keys[0] == keys[3]
     assert len(set(keys)) == 7
 
