@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelspark.functions.columns import row_key
 from parcelspark.schema import CATEGORY_COLUMNS
 
 
@@ -83,12 +84,14 @@ def _rule_conditions() -> dict[str, F.Column]:
 def quality_rule_counts(records: DataFrame) -> DataFrame:
     """Rows breaking each basic rule; every rule is reported, zero included.
 
-    Identical rows are grouped first (one hash aggregate on all columns, with a
-    map-side partial step); rule counts are then weighted sums over the groups,
-    and ``repeated_row`` is rows minus groups.  One shuffle in all.
+    Identical rows are grouped first, by a digest of the whole row and the outcome of
+    each rule, so that no other column is shuffled; rule counts are then weighted sums
+    over the groups, and ``repeated_row`` is rows minus groups.
     """
-    groups = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    conds = _rule_conditions()
+    rules = _rule_conditions()
+    outcomes = records.select(row_key(records.columns).alias("_row"), *[cond.alias(name) for name, cond in rules.items()])
+    groups = outcomes.groupBy(*outcomes.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    conds = {name: F.col(name) for name in rules}
     copies = F.col("_copies")
     sums = groups.agg(
         *[
