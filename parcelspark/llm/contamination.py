@@ -4,7 +4,8 @@ Words are reduced to templates: numbers, names and units become typed placeholde
 words lose case and outer punctuation.  Windows of template words are joined by hash with
 those of the benchmark, and a pair counts only if one set of values can be exchanged for
 the other consistently: equal values on one side stand where equal values stand on the
-other.
+other.  A capitalised word that opens a sentence may be a name or not, so windows with such
+words are compared in both readings.
 
 Only windows that a bitmap of the benchmark's hashes lets through reach the join.  The
 bitmap has a fixed size, whatever the size of the benchmark; what it lets through by chance
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,14 @@ UNITS = (
     "s sec seconds min minutes h hours days weeks months years mph kmh kph w kw v "
     "euros dollars pounds cents percent degrees"
 ).split()
+#: Words that often open a sentence and are no names there.
+OPENERS = (
+    "after all an and are as at before but by can did do does each every find first for from given he her his how "
+    "if in is it its let my next of on one our she so that the their then there these they this to two was we were "
+    "what when where which while who why with you your"
+).split()
 NUMBER, NAME, UNIT = np.uint64(11), np.uint64(13), np.uint64(17)
-WINDOWS = "key long, hash long, width int, slots array<long>"
+WINDOWS = "key long, place long, hash long, width int, slots array<long>"
 
 SOLID = np.zeros(256, bool)
 for first, last in ((48, 57), (65, 90), (97, 122), (128, 255)):
@@ -47,13 +55,14 @@ def hashes_of(words: list[str]) -> np.ndarray:
 
 
 UNIT_HASHES = np.sort(hashes_of(UNITS))
+OPENER_HASHES = np.sort(hashes_of(OPENERS))
 
 
-def template(found) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template code and value hash of each word, which are placeholders, and where texts begin.
+def template(found) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template code and value hash of each word, placeholders, possible names, and where texts begin.
 
-    Words without a letter or digit are left out.  A capital makes a name unless the word
-    opens a sentence, a line or the text.
+    Words without a letter or digit are left out.  A capital makes a name, but only a
+    possible one where the word opens a sentence, a line or the text.
     """
     data, n = found.data, len(found.data)
     places = np.arange(n)
@@ -78,57 +87,70 @@ def template(found) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     unit[1:] = number[:-1]
     unit &= np.isin(values, UNIT_HASHES)
     codes[name], codes[unit], codes[number] = NAME, UNIT, NUMBER
-    return codes, values, name | unit | number, first
+    slot = name | unit | number
+    return codes, values, slot, capital & ~slot & ~np.isin(values, OPENER_HASHES), first
+
+
+def within(marked: np.ndarray, width: int) -> np.ndarray:
+    """How many of each `width` consecutive words are marked."""
+    before = np.concatenate([[0], np.cumsum(marked)])
+    return before[width:] - before[:-width]
 
 
 def template_windows(df: DataFrame, width: int, bitmap: np.ndarray | None, widths: tuple[int, ...] = ()) -> DataFrame:
     """Windows of the texts of (key, text) as rows of WINDOWS, at most half of each placeholders.
 
-    Without a bitmap the texts are benchmark items: one with fewer than `width` words is a
-    single window, and a window that opens an item comes a second time with its first word
-    as a name, as it looks within a sentence.  With a bitmap only windows in it are given,
-    of `width` and of the shorter `widths`.
+    A window with possible names comes twice, with them as words and as names; `place` is the
+    same for both.  Without a bitmap the texts are benchmark items: one with fewer than
+    `width` words is a single window, and a window that opens an item comes again with its
+    first word as a name, as it looks within a sentence.  With a bitmap only windows in it
+    are given, of `width` and of the shorter `widths`.
     """
     shared = df.sparkSession.sparkContext.broadcast(bitmap)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
+        place = TaskContext.get().partitionId() << 40
         for batch in batches:
             keys = batch.column("key").to_numpy(zero_copy_only=False)
             for at, to, found in each_words(batch.column("text"), lower=True):
-                codes, values, slot, first = template(found)
+                codes, values, slot, possible, first = template(found)
                 sizes = np.diff(first)
-                own = np.repeat(np.arange(at, to), sizes)
+                own = keys[np.repeat(np.arange(at, to), sizes)]
                 wanted = (width, *widths) if bits is not None else (width, *np.unique(sizes[(sizes > 0) & (sizes < width)]))
-                slots_before = np.concatenate([[0], np.cumsum(slot)])
+                readings = [(codes, slot), (np.where(possible, NAME, codes), slot | possible)]
                 for w in map(int, wanted):
                     n = len(codes) - w + 1
                     if n <= 0:
                         continue
-                    hashes = window_hashes(codes, w)
-                    ok = inside(first, w, n) & (2 * (slots_before[w:] - slots_before[:-w]) <= w)
-                    if bits is not None:
-                        bit = hashes >> np.uint64(64 - BITMAP_BITS)
-                        ok &= (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    elif w < width:
-                        ok &= np.repeat(sizes, sizes)[:n] == w
-                    chosen = np.flatnonzero(ok)
-                    yield made(keys[own[chosen]], hashes[chosen], w, chosen, slot, values)
-                    opening = chosen[np.isin(chosen, first[:-1])]
-                    if bits is None and len(opening):
-                        named = codes.copy()
-                        named[opening] = NAME
-                        flags = slot.copy()
-                        flags[opening] = True
-                        yield made(keys[own[opening]], window_hashes(named, w)[opening], w, opening, flags, values)
-
-    def made(keys, hashes, w, chosen, slot, values) -> pa.RecordBatch:
+                    whole = inside(first, w, n)
+                    if bits is None and w < width:
+                        whole &= np.repeat(sizes, sizes)[:n] == w
+                    for read, flags in readings:
+                        ok = whole & (2 * within(flags, w) <= w)
+                        if read is not codes:
+                            ok &= within(read != codes, w) > 0
+                        hashes = window_hashes(read, w)
+                        if bits is not None:
+                            bit = hashes >> np.uint64(64 - BITMAP_BITS)
+                            ok &= (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                        chosen = np.flatnonzero(ok)
+                        yield made(own[chosen], place + chosen, hashes[chosen], w, chosen, flags, values)
+                        opening = chosen[np.isin(chosen, first[:-1])]
+                        if bits is None and len(opening):
+                            named, flags = read.copy(), flags.copy()
+                            named[opening], flags[opening] = NAME, True
+                            yield made(own[opening], place + opening, window_hashes(named, w)[opening], w, opening, flags, values)
+                place += len(codes)
+
+    def made(keys, place, hashes, w, chosen, slot, values) -> pa.RecordBatch:
         places = chosen[:, None] + np.arange(w)
         flags = slot[places] if len(chosen) else np.zeros((0, w), bool)
         ends = np.concatenate([[0], np.cumsum(flags.sum(axis=1))]).astype(np.int32)
         slots = pa.ListArray.from_arrays(pa.array(ends), pa.array(values[places[flags]].view(np.int64)))
-        columns = [pa.array(keys, pa.int64()), pa.array(hashes.view(np.int64)), pa.array(np.full(len(chosen), w, np.int32)), slots]
-        return pa.RecordBatch.from_arrays(columns, names=["key", "hash", "width", "slots"])
+        columns = [pa.array(keys, pa.int64()), pa.array(place, pa.int64()), pa.array(hashes.view(np.int64))]
+        columns += [pa.array(np.full(len(chosen), w, np.int32)), slots]
+        return pa.RecordBatch.from_arrays(columns, names=["key", "place", "hash", "width", "slots"])
 
     return df.select("key", "text").mapInArrow(rows, WINDOWS)
 
@@ -162,12 +184,13 @@ def leaked_windows(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFra
     return (
         hits.join(theirs, ["hash", "width"])
         .where(consistent)
+        .groupBy("key", "item_id", "place")
+        .agg(F.some(same).alias("same"))
         .groupBy("key", "item_id")
-        .agg(F.count("*").alias("n_windows"), F.every(same).alias("verbatim"))
+        .agg(F.count("*").alias("n_windows"), F.every("same").alias("verbatim"))
     )
 
 
-
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFrame:
     """Documents that hold a benchmark question, with the question: doc_id, item_id, n_windows, verbatim.
 
