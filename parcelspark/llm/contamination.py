@@ -5,7 +5,8 @@ words lose case and outer punctuation.  Windows of template words are joined by
 those of the benchmark, and a pair counts only if one set of values can be exchanged for
 the other consistently: equal values on one side stand where equal values stand on the
 other.  A capitalised word that opens a sentence may be a name or not, so windows with such
-words are compared in both readings.
+words are compared in both readings.  Templates that are mostly placeholders would match
+too much, so windows are also compared by their own words: a verbatim copy is always found.
 
 Only windows that a bitmap of the benchmark's hashes lets through reach the join.  The
 bitmap has a fixed size, whatever the size of the benchmark; what it lets through by chance
@@ -98,10 +99,11 @@ def within(marked: np.ndarray, width: int) -> np.ndarray:
 
 
 def template_windows(df: DataFrame, width: int, bitmap: np.ndarray | None, widths: tuple[int, ...] = ()) -> DataFrame:
-    """Windows of the texts of (key, text) as rows of WINDOWS, at most half of each placeholders.
+    """Windows of the texts of (key, text) as rows of WINDOWS.
 
-    A window with possible names comes twice, with them as words and as names; `place` is the
-    same for both.  Without a bitmap the texts are benchmark items: one with fewer than
+    A window comes as a template, again with possible names as names, and with no placeholders
+    at all; `place` is the same for all of these.  Templates with more than half placeholders
+    and readings that change nothing are left out.  Without a bitmap the texts are benchmark items: one with fewer than
     `width` words is a single window, and a window that opens an item comes again with its
     first word as a name, as it looks within a sentence.  With a bitmap only windows in it
     are given, of `width` and of the shorter `widths`.
@@ -118,7 +120,7 @@ def template_windows(df: DataFrame, width: int, bitmap: np.ndarray | None, width
                 sizes = np.diff(first)
                 own = keys[np.repeat(np.arange(at, to), sizes)]
                 wanted = (width, *widths) if bits is not None else (width, *np.unique(sizes[(sizes > 0) & (sizes < width)]))
-                readings = [(codes, slot), (np.where(possible, NAME, codes), slot | possible)]
+                readings = [(codes, slot), (np.where(possible, NAME, codes), slot | possible), (values, np.zeros_like(slot))]
                 for w in map(int, wanted):
                     n = len(codes) - w + 1
                     if n <= 0:
@@ -137,7 +139,7 @@ def template_windows(df: DataFrame, width: int, bitmap: np.ndarray | None, width
                         chosen = np.flatnonzero(ok)
                         yield made(own[chosen], place + chosen, hashes[chosen], w, chosen, flags, values)
                         opening = chosen[np.isin(chosen, first[:-1])]
-                        if bits is None and len(opening):
+                        if bits is None and read is not values and len(opening):
                             named, flags = read.copy(), flags.copy()
                             named[opening], flags[opening] = NAME, True
                             yield made(own[opening], place + opening, window_hashes(named, w)[opening], w, opening, flags, values)
