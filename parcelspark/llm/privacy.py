@@ -4,7 +4,8 @@ Addresses and numbers are found by pattern.  Then the corpus itself tells which
 terms reveal them: for each protected value e and each term t near its mentions, the
 information that t leaves open about e is IC(e) - PMI(t, e) = -log2 p(e | t) bits, where
 p(e | t) is the share of all occurrences of t that stand near e.  Terms that leave less
-than a threshold open are generalised, those that leave less still are removed.
+than a threshold open are generalised, those that leave less still are removed, wherever
+they stand: a term gives the value away also far from it and in texts without it.
 
 Everything is a DataFrame expression.  Positions count code points.
 """
@@ -21,6 +22,7 @@ from parcelspark.llm.tables import kept_table
 
 TERM = r"[\p{L}\p{N}]+"
 MATCHES = "array<struct<start:int,value:string>>"
+SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
 class Pattern(NamedTuple):
@@ -117,9 +119,9 @@ def terms_near(text: Column, spans: Column, reach: int) -> Column:
 
         def placed(part: Column, offset: Column) -> Column:
             return F.transform(
-                found(F.lower(part), TERM),
+                found(part, TERM),
                 lambda m: F.struct(
-                    m["value"].alias("term"),
+                    F.lower(m["value"]).alias("term"),
                     (m["start"] + offset).alias("start"),
                     (m["start"] + offset + F.length(m["value"])).alias("end"),
                 ),
@@ -138,6 +140,10 @@ def terms_near(text: Column, spans: Column, reach: int) -> Column:
     return F.transform(spans, of)
 
 
+def words_of(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower)
+
+
 def revealing_terms(docs: DataFrame, mentions: DataFrame, least_contexts: int, open_bits: float) -> DataFrame:
     """Pairs (value, term) in which the term leaves less than `open_bits` of the value open.
 
@@ -151,40 +157,63 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, least_contexts: int, o
         .where(F.col("contexts") >= least_contexts)
     )
     pairs = kept_table(pairs, "term-pairs")
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
+    words = docs.select(F.explode(words_of(F.col("text"))).alias("term"))
     counts = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").count()
     left_open = -F.log2(F.col("near") / F.greatest("count", "near"))
     return pairs.join(counts, "term").withColumn("open_bits", left_open).where(F.col("open_bits") < open_bits)
 
 
-def term_spans(
-    docs: DataFrame, spans: DataFrame, least_contexts: int, general_bits: float, removal_bits: float
+def row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def terms_to_hide(
+    docs: DataFrame, reach: int, least_contexts: int, general_bits: float, removal_bits: float
 ) -> DataFrame:
-    """One row per text with revealing terms: row_key and their spans as (start, rank, kind, end, value)."""
-    near = spans.where(F.size("near") > 0).select("row_key", F.explode("near").alias("mention"))
+    """One row per text with revealing terms: row_key and a map from its terms to their kinds."""
+    rows = docs.select(row_key().alias("row_key"), "text").withColumn("personal", personal_spans(F.col("text")))
+    rows = rows.where(F.size("personal") > 0)
+    near = kept_table(rows.select("row_key", terms_near(F.col("text"), F.col("personal"), reach).alias("near")), "near-terms")
+    near = near.select("row_key", F.explode("near").alias("mention"))
     mentions = near.select("row_key", "mention.value", "mention.context", F.explode("mention.terms").alias("at"))
     mentions = mentions.select("row_key", "value", "context", "at.*")
     revealing = revealing_terms(docs, mentions, least_contexts, general_bits)
+    revealing = revealing.groupBy("term").agg(F.min("open_bits").alias("open_bits"))
     kind = F.when(F.col("open_bits") < removal_bits, "removed").when(F.col("term").rlike("^[0-9]+$"), "number")
-    span = F.struct(
-        "start", F.lit(len(PATTERNS)).alias("rank"), kind.otherwise("term").alias("kind"), "end", F.col("term").alias("value")
-    )
-    marked = mentions.join(revealing.select("value", "term", "open_bits"), ["value", "term"])
-    by_place = marked.groupBy("row_key", "start", "end", "term").agg(F.min("open_bits").alias("open_bits"))
-    return kept_table(by_place.groupBy("row_key").agg(F.collect_list(span).alias("terms")), "term-spans")
+    revealing = kept_table(revealing.select("term", kind.otherwise("term").alias("kind")), "revealing-terms")
+    words = docs.select(row_key().alias("row_key"), F.explode(F.array_distinct(words_of(F.col("text")))).alias("term"))
+    hidden = F.map_from_entries(F.collect_set(F.struct("term", "kind")))
+    return kept_table(words.join(revealing, "term").groupBy("row_key").agg(hidden.alias("hidden")), "terms-to-hide")
 
 
-def row_key() -> Column:
-    return F.xxhash64("doc_id", "text")
+def term_spans(text: Column, hidden: Column, personal: Column) -> Column:
+    """Spans of all occurrences of the hidden terms that are in no personal span."""
+    values = F.regexp_extract_all(text, F.lit(TERM), F.lit(0))
+    both = F.arrays_zip(values.alias("value"), F.slice(F.split(text, TERM, -1), 1, F.size(values)).alias("gap"))
+    none = F.array().cast(SPANS)
+
+    def step(seen: Column, match: Column) -> Column:
+        start = seen["at"] + F.length(match["gap"])
+        end = start + F.length(match["value"])
+        term = F.lower(match["value"])
+        span = F.struct(
+            start.alias("start"), F.lit(len(PATTERNS)).alias("rank"), hidden[term].alias("kind"), end.alias("end"), term.alias("value")
+        )
+        more = F.when(hidden[term].isNotNull(), F.concat(seen["all"], F.array(span).cast(SPANS))).otherwise(seen["all"])
+        return F.struct(end.alias("at"), more.alias("all"))
+
+    placed = F.aggregate(both, F.struct(F.lit(0).alias("at"), none.alias("all")), step, lambda seen: seen["all"])
+    outside = F.filter(placed, lambda t: ~F.exists(personal, lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])))
+    return F.when(hidden.isNotNull(), outside).otherwise(none)
 
 
-def found_spans(docs: DataFrame, reach: int) -> DataFrame:
-    """Personal data of every text, with the terms near it."""
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", row_key().alias("row_key"), text.alias("text"))
-    rows = rows.withColumn("personal", personal_spans(F.col("text")))
-    near = F.when(F.size("personal") > 0, terms_near(F.col("text"), F.col("personal"), reach))
-    return kept_table(rows.withColumn("near", near).drop("text"), "personal-spans")
+def with_spans(docs: DataFrame, *limits: float) -> DataFrame:
+    """Each row of `docs` as `row`, with its personal spans and, in `spans`, also those of revealing terms."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_key().alias("row_key"))
+    rows = rows.join(terms_to_hide(docs, *limits), "row_key", "left")
+    text = F.coalesce(F.col("row")["text"], F.lit(""))
+    rows = rows.withColumn("personal", personal_spans(text).cast(SPANS))
+    return rows.withColumn("spans", F.sort_array(F.concat("personal", term_spans(text, F.col("hidden"), F.col("personal")))))
 
 
 def listed(spans: Column) -> Column:
@@ -204,17 +233,15 @@ def personal_data_report(
     and all spans as kind:start:end.  Null and empty texts have none.  Equal rows get equal
     results, also if they repeat; no rows give no rows.
     """
-    spans = found_spans(docs, reach)
-    terms = term_spans(docs, spans, least_contexts, general_bits, removal_bits)
+    rows = with_spans(docs.select("doc_id", "text"), reach, least_contexts, general_bits, removal_bits)
     personal = F.col("personal")
-    both = F.sort_array(F.concat(personal, F.coalesce("terms", F.array().cast(terms.schema["terms"].dataType))))
 
     def number_of(kind: str) -> Column:
         return F.size(F.filter(personal, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     counts = [number_of(pattern.kind) for pattern in PATTERNS]
-    return spans.join(terms, "row_key", "left").select(
-        "doc_id", *counts, F.sha2(listed(personal), 256).alias("base_sha256"), listed(both).alias("spans")
+    return rows.select(
+        "row.doc_id", *counts, F.sha2(listed(personal), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
 
 
@@ -247,13 +274,7 @@ def sanitised(
     Keeps every row and column; n_chars, if there is one, is the new length.  A null text
     stays null.
     """
-    terms = term_spans(docs, found_spans(docs, reach), least_contexts, general_bits, removal_bits)
-    names = docs.columns
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), row_key().alias("row_key"))
-    rows = rows.join(terms, "row_key", "left")
-    extra = F.coalesce("terms", F.array().cast(terms.schema["terms"].dataType))
-    text = F.col("row")["text"]
-    rows = rows.withColumn("spans", F.sort_array(F.concat(personal_spans(text), extra)))
-    rows = rows.withColumn("text", redacted(text, F.col("spans")))
+    rows = with_spans(docs, reach, least_contexts, general_bits, removal_bits)
+    rows = rows.withColumn("text", redacted(F.col("row")["text"], F.col("spans")))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return rows.select(*[new.get(c, F.col("row")[c]).alias(c) for c in names])
+    return rows.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
