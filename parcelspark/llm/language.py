@@ -93,12 +93,13 @@ def learn(labelled: DataFrame, sample_slices: int) -> tuple[Alphabet, dict[str,
     """Automata of all languages in (text, lang), from up to `sample_slices` slices of each.
 
     The slices have SLICE characters, begin at a hashed place, and come from the texts with
-    the lowest hashes, so the sample is bounded and repeatable.
+    the lowest hashes, so the sample is bounded and repeatable.  Copies of a text count once.
     """
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SLICE, F.lit(1))) + 1
     slices = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
         "lang", F.xxhash64(F.lit(1), "text").alias("draw"), F.substring(F.col("text"), place.cast("int"), F.lit(SLICE)).alias("part")
     )
+    slices = slices.distinct()
     by_lang = Window.partitionBy("lang").orderBy("draw", "part")
     sample = slices.withColumn("rank", F.row_number().over(by_lang)).where(F.col("rank") <= sample_slices)
     parts = sample.orderBy("lang", "rank").toPandas()
