@@ -15,6 +15,7 @@ from parcelspark.llm import (
     quality,
     repeats,
     scoring,
+    token_counts,
     toxicity,
 )
 from parcelspark.llm.tables import in_training_part, read_table
@@ -76,3 +77,8 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark question, also with other numbers or names."""
     return contamination.benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def text_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 1024."""
+    return token_counts.token_counts(read_table(spark, folder, "documents"))
