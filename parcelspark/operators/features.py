@@ -22,15 +22,20 @@ from parcelspark.schema import CATEGORY_COLUMNS, FEATURE_COLUMNS
 INDEX_COLUMNS = dict(zip(CATEGORY_COLUMNS, FEATURE_COLUMNS[:4]))
 
 
-def category_dictionary(clean: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def category_dictionary(
+    clean: DataFrame, columns: list[str] | None = None, weight: str | None = None
+) -> DataFrame:
     """(column_name, label, label_index) for every non-null label of each column.
 
     The most frequent label gets 0; equal counts are ordered by label in binary
     order.  The window ranks already-aggregated labels, so its partitions hold
-    one row per distinct label, whatever the size of the input.
+    one row per distinct label, whatever the size of the input.  With ``weight``, a
+    column says for how many sales each row stands.
     """
     cols = columns or CATEGORY_COLUMNS
+    n = F.col(weight) if weight else F.lit(1)
     pairs = clean.select(
+        n.alias("n"),
         F.inline(
             F.array(
                 *[
@@ -40,7 +45,7 @@ def category_dictionary(clean: DataFrame, columns: list[str] | None = None) -> D
             )
         )
     ).filter(F.col("label").isNotNull())
-    counts = pairs.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("n"))
+    counts = pairs.groupBy("column_name", "label").agg(F.sum("n").alias("n"))
     w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("label").asc())
     return counts.select(
         "column_name",
@@ -53,12 +58,14 @@ def indexer_from_dictionary(
     dictionary: DataFrame,
     columns: list[str] | None = None,
     output_columns: list[str] | None = None,
+    unknown_labels: str = "keep",
 ) -> PipelineModel:
     """Build the encoding model from a ranked dictionary.
 
     Collects the dictionary (one row per distinct label) and builds one
     single-column ``StringIndexerModel`` per category column, each with its own
-    label count as the index of null and unseen labels.
+    label count as the index of null and unseen labels.  With
+    ``unknown_labels="error"`` encoding such a label fails instead.
     """
     cols = columns or CATEGORY_COLUMNS
     outs = output_columns or [INDEX_COLUMNS[c] for c in cols]
@@ -71,13 +78,21 @@ def indexer_from_dictionary(
             [label for _, label in sorted(labels[c])],
             inputCol=c,
             outputCol=out,
-            handleInvalid="keep",
+            handleInvalid=unknown_labels,
         )
         for c, out in zip(cols, outs)
     ]
     return PipelineModel(stages=stages)
 
 
+def require_labels(rows: DataFrame, weight: str) -> None:
+    """Raise an error that names the category columns in which sales lack a label."""
+    missing = rows.agg(*[F.sum(F.when(F.col(c).isNull(), F.col(weight))).alias(c) for c in CATEGORY_COLUMNS]).first()
+    found = {column: n for column, n in missing.asDict().items() if n}
+    if found:
+        raise ValueError(f"sales without a category label, by column: {found}")
+
+
 def dictionary_frame(spark, encoder: PipelineModel) -> DataFrame:
     """The dictionary held by an encoding model, as (column_name, label, label_index)."""
     rows = [

@@ -1,31 +1,31 @@
 """Price-model jobs: dictionaries, features, split, fit, scoring and evaluation.
 
-``prepare_study`` derives everything the model needs from clean sale rows in
-one place: the ranked dictionaries (learned on all clean rows), the calendar
-features and the seeded split.  Jobs then fit on training rows and score,
-evaluate, save or export as their purpose asks.
+``prepare_study`` scans the clean sale rows once and keeps their cells (see
+``operators.summaries``).  The ranked dictionaries (learned on all clean rows), the fit on
+training rows and all errors follow from the cells; only jobs that return single sales scan
+the rows again to score, save or export them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.operators import cleaning, features, model
+from parcelspark.operators import cleaning, features, model, summaries
 from parcelspark.schema import CATEGORY_COLUMNS, FEATURE_COLUMNS
-from parcelspark.session import work_path
+from parcelspark.session import kept, work_path
 from parcelspark.sources.tables import read_price_paid
 
 
 @dataclass
 class Study:
-    """Clean rows with calendar features and split, plus the fitted dictionaries."""
+    """Clean rows with calendar features and split, their cells, and the fitted dictionaries."""
 
     rows: DataFrame
+    cells: DataFrame
     dictionary: DataFrame
     indexer: PipelineModel
 
@@ -35,32 +35,39 @@ STUDY_COLUMNS = ["transaction_id", "price", "transfer_date", *CATEGORY_COLUMNS]
 
 
 def prepare_study(
-    clean: DataFrame, seed: int = 42, fraction: float = 0.8, persist: bool = False
+    clean: DataFrame, seed: int = 42, fraction: float = 0.8, unknown_labels: str = "keep"
 ) -> Study:
-    """Learn dictionaries on all clean rows; add sale_year, sale_month and split.
+    """Add sale_year, sale_month and split; sum up the rows in one scan; learn dictionaries.
 
-    With ``persist`` the narrow study rows (eight columns) are kept in memory
-    and on local disk for the several passes of a study (dictionary, fit,
-    scoring, metrics); a lost block is recomputed from its lineage.  The caller
-    unpersists them when done.
+    ``unknown_labels`` says what encoding does with missing and unlearned labels: "keep" gives
+    them an index of their own, "error" fails.  Missing labels fail here already.
     """
     narrow = clean.select(*STUDY_COLUMNS)
     rows = features.train_test_split(features.with_calendar(narrow), seed=seed, fraction=fraction)
-    if persist:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    dictionary = features.category_dictionary(rows)
-    indexer = features.indexer_from_dictionary(dictionary)
-    return Study(rows=rows, dictionary=dictionary, indexer=indexer)
+    cells = kept(summaries.sale_cells(rows), "sale-cells")
+    if unknown_labels == "error":
+        features.require_labels(cells, weight="n_sales")
+    dictionary = features.category_dictionary(cells, weight="n_sales")
+    return Study(rows, cells, dictionary, features.indexer_from_dictionary(dictionary, unknown_labels=unknown_labels))
 
 
 def fit_study(study: Study) -> PipelineModel:
-    """Fit the regression on training rows; return the whole scoring model."""
-    encoded = study.indexer.transform(study.rows.filter(F.col("split") == "train"))
+    """Fit the regression on the cells of training rows; return the whole scoring model.
+
+    Least squares on the mean prices of cells, each weighted by its sales, has the same
+    solution as on the sales themselves.
+    """
+    encoded = study.indexer.transform(study.cells.filter(F.col("split") == "train"))
     training = model.feature_assembler().transform(encoded)
-    regression = model.fit_regression(training)
+    regression = model.fit_regression(training, label="avg_price", weightCol="n_sales")
     return model.price_model(study.indexer, regression)
 
 
+def scored_cells(fitted: PipelineModel, study: Study) -> DataFrame:
+    """The study's cells with the prediction that all sales of a cell share."""
+    return model.predict(fitted, study.cells, study.cells.columns)
+
+
 def scored_rows(fitted: PipelineModel, study: Study, split: str | None = None) -> DataFrame:
     """Score study rows (all, or one split), keeping what evaluations group by."""
     rows = study.rows if split is None else study.rows.filter(F.col("split") == split)
@@ -121,7 +128,7 @@ def predict_prices(spark: SparkSession, folder: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE and R-squared of the price model on the training and test rows."""
     study = _study(spark, folder)
-    return model.regression_metrics(scored_rows(fit_study(study), study))
+    return summaries.metrics_of_cells(scored_cells(fit_study(study), study))
 
 
 def prediction_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,14 +140,14 @@ def prediction_preview(spark: SparkSession, folder: str) -> DataFrame:
 def residuals_by_county(spark: SparkSession, folder: str) -> DataFrame:
     """Mean error and RMSE of test predictions per county: where the model errs."""
     study = _study(spark, folder)
-    return model.error_summary(scored_rows(fit_study(study), study, "test"), "county")
+    return summaries.errors_of_cells(scored_cells(fit_study(study), study).where("split = 'test'"), "county")
 
 
 def prediction_error_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean error and RMSE of test predictions per year of transfer."""
     study = _study(spark, folder)
-    scored = scored_rows(fit_study(study), study, "test")
-    return model.error_summary(scored.withColumn("sale_year", F.col("sale_year").cast("int")), "sale_year")
+    scored = scored_cells(fit_study(study), study).where("split = 'test'")
+    return summaries.errors_of_cells(scored.withColumn("sale_year", F.col("sale_year").cast("int")), "sale_year")
 
 
 def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelspark.operators import cleaning, model, register, reports
-from parcelspark.plans.model import fit_study, prepare_study, scored_rows
+from parcelspark.operators import cleaning, model, register, reports, summaries
+from parcelspark.plans.model import fit_study, prepare_study, scored_cells
 from parcelspark.schema import REQUIRED_COLUMNS
 from parcelspark.session import work_path
 from parcelspark.sources.tables import read_price_paid
@@ -41,7 +41,7 @@ def register_price_model(spark: SparkSession, folder: str) -> DataFrame:
     study = prepare_study(cleaning.clean_sales(live))
     fitted = fit_study(study)
     model.save_model(fitted, work_path(spark, "register-price-model"))
-    return model.regression_metrics(scored_rows(fitted, study))
+    return summaries.metrics_of_cells(scored_cells(fitted, study))
 
 
 # Reference SQL (DuckDB).  The register: per transaction the latest record,

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from parcelspark.operators import features, model
+from parcelspark.operators import features, model, summaries
 from parcelspark.plans import model as M
 from parcelspark.plans.register import register_merge, register_price_model
 
@@ -150,7 +150,7 @@ def test_saved_model_keeps_the_learned_dictionary(spark, sf01):
     assert sorted(tuple(r) for r in reloaded.collect()) == learned
 
 
-def test_metrics_agree_with_mllib_evaluator_and_summary(spark, sf01):
+def test_metrics_agree_with_mllib_evaluator(spark, sf01):
     from pyspark.ml.evaluation import RegressionEvaluator
 
     from parcelspark.operators import cleaning
@@ -160,10 +160,13 @@ def test_metrics_agree_with_mllib_evaluator_and_summary(spark, sf01):
     fitted = M.fit_study(study)
     scored = M.scored_rows(fitted, study)
     ours = {r.split: r for r in model.regression_metrics(scored).collect()}
-    test_rows = scored.filter("split = 'test'").withColumn("price", F.col("price").cast("double"))
-    rmse = RegressionEvaluator(labelCol="price", metricName="rmse").evaluate(test_rows)
-    assert ours["test"].rmse == pytest.approx(rmse, rel=1e-9)
-    assert ours["train"].r2 == pytest.approx(model.regression_of(fitted).summary.r2, rel=1e-6, abs=1e-9)
+    from_cells = {r.split: r for r in summaries.metrics_of_cells(M.scored_cells(fitted, study)).collect()}
+    for split in ["train", "test"]:
+        rows = scored.filter(F.col("split") == split).withColumn("price", F.col("price").cast("double"))
+        for metric in ["rmse", "r2"]:
+            value = RegressionEvaluator(labelCol="price", metricName=metric).evaluate(rows)
+            assert ours[split][metric] == pytest.approx(value, rel=1e-9, abs=1e-12)
+            assert from_cells[split][metric] == pytest.approx(value, rel=1e-9, abs=1e-12)
 
 
 def test_fit_accepts_mllib_parameters(spark):
