@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.functions.columns import sale_month, sale_year
+from parcelspark.operators.quantiles import exact_quantiles
 
 # Request columns that identify the property and date being valued.
 PROPERTY_KEY = [
@@ -85,7 +86,7 @@ def unseen_category_requests(requests: DataFrame, dictionary: DataFrame) -> Data
 
 
 def as_model_input(requests: DataFrame) -> DataFrame:
-    """Requests in the columns the scoring model reads."""
+    """Requests in the columns that the scoring model reads."""
     return requests.select(
         "request_id",
         "property_type",
@@ -95,3 +96,42 @@ def as_model_input(requests: DataFrame) -> DataFrame:
         sale_year("valuation_date").cast("double").alias("sale_year"),
         sale_month("valuation_date").cast("double").alias("sale_month"),
     )
+
+
+def prediction_intervals(
+    scored: DataFrame, residuals: DataFrame, coverage: float = 0.9, least: int = 20
+) -> DataFrame:
+    """Scored requests with the range that holds ``coverage`` of prices of their peers.
+
+    ``residuals`` has one row per sale that the model has not seen: county, property_type and
+    residual, its price less its prediction.  A request's peers are those with its county and
+    type, compared exactly, or all of them if they are fewer than ``least`` or unknown.
+    Returns request_id, prediction, n_residuals, lower_bound and upper_bound; the bounds are
+    null without a prediction or without any residual.
+    """
+    peers = ["_county", "_type", "_everyone"]
+    key = lambda county, kind, everyone: F.struct(
+        *[column.alias(name) for column, name in zip([county, kind, F.lit(everyone)], peers)]
+    )
+    own, everyone = key(F.col("county"), F.col("property_type"), False), key(F.lit(""), F.lit(""), True)
+    tail = (1 - coverage) / 2
+    spread = exact_quantiles(
+        residuals.select("residual", F.inline(F.array(own, everyone))),
+        peers,
+        "residual",
+        {"_lower": tail, "_upper": 1 - tail},
+    )
+    enough = spread.where(~F.col("_everyone") & (F.col("n") >= least)).select(
+        F.col("_county").alias("county"), F.col("_type").alias("property_type"), F.lit(True).alias("_enough")
+    )
+    placed = scored.join(enough, ["county", "property_type"], "left").select(
+        "request_id", "prediction", F.when(F.col("_enough"), own).otherwise(everyone).alias("_peers")
+    )
+    placed = placed.select("request_id", "prediction", "_peers.*")
+    return placed.join(spread, peers, "left").select(
+        "request_id",
+        "prediction",
+        F.coalesce("n", F.lit(0)).alias("n_residuals"),
+        (F.col("prediction") + F.col("_lower")).alias("lower_bound"),
+        (F.col("prediction") + F.col("_upper")).alias("upper_bound"),
+    )

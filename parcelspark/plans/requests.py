@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelspark.operators import cleaning, features, model, requests
 from parcelspark.plans.experiment import fit_and_save_model
-from parcelspark.session import work_path
+from parcelspark.plans.model import fit_study, prepare_study
+from parcelspark.session import kept, work_path
 from parcelspark.sources.tables import read_price_paid, read_valuation_requests
 
 
@@ -33,13 +35,27 @@ def score_requests(spark: SparkSession, pending: DataFrame, model_path: str) ->
     return model.predict(fitted, requests.as_model_input(pending), ["request_id"])
 
 
-def valuation_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save the price model, then score every request from the saved copy."""
-    base = work_path(spark, "valuation")
-    fit_and_save_model(read_price_paid(spark, folder), f"{base}/model")
-    scored = score_requests(spark, read_valuation_requests(spark, folder), f"{base}/model")
-    scored.write.mode("overwrite").parquet(f"{base}/estimates")
-    return spark.read.parquet(f"{base}/estimates")
+def valuation_scoring(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Score every request with the model saved at ``model_path``; write and return the estimates.
+
+    Without a saved model, one is fitted on the folder's sales and saved first.
+    """
+    if model_path is None:
+        model_path = work_path(spark, "valuation-model")
+        fit_and_save_model(read_price_paid(spark, folder), model_path)
+    return kept(score_requests(spark, read_valuation_requests(spark, folder), model_path), "estimates")
+
+
+def valuation_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's estimate with the range that holds 90% of prices, judged by held-out sales."""
+    study = prepare_study(cleaning.clean_sales(read_price_paid(spark, folder)))
+    fitted = fit_study(study)
+    test = model.predict(fitted, study.rows.where("split = 'test'"), ["county", "property_type", "price"])
+    residual = (F.col("price") - F.col("prediction")).alias("residual")
+    residuals = kept(test.select("county", "property_type", residual), "residuals")
+    pending = requests.as_model_input(read_valuation_requests(spark, folder))
+    scored = model.predict(fitted, pending, ["request_id", "county", "property_type"])
+    return requests.prediction_intervals(scored, residuals)
 
 
 RESUBMITTED_REQUESTS_SQL = """WITH g AS (

@@ -72,11 +72,15 @@ def streaming_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def valuation_scoring_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save the price model once, then score requests as a stream."""
+def valuation_scoring_stream(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Score requests as a stream with the model saved at ``model_path``.
+
+    Without a saved model, one is fitted on the folder's sales and saved first.
+    """
     checkpoint, sink = _paths(spark, "stream-valuation")
-    model_path = work_path(spark, "stream-model")
-    fit_and_save_model(read_price_paid(spark, folder), model_path)
+    if model_path is None:
+        model_path = work_path(spark, "stream-model")
+        fit_and_save_model(read_price_paid(spark, folder), model_path)
     return jobs.streaming_valuation_scoring(
         spark,
         table_files(folder, "valuation_requests"),
