@@ -17,14 +17,18 @@ from parcelspark.schema import CATEGORY_COLUMNS
 CELL_COLUMNS = ["split", *CATEGORY_COLUMNS, "sale_year", "sale_month"]
 
 
-def sale_cells(rows: DataFrame) -> DataFrame:
-    """One row per cell: n_sales, total_price, avg_price, and spread, the sum of squares around the mean."""
+def sale_cells(rows: DataFrame, **more: Column) -> DataFrame:
+    """One row per cell: n_sales, total_price, avg_price, and spread, the sum of squares around the mean.
+
+    Further aggregates can be named, for example ``avg_log_price=F.avg(F.log("price"))``.
+    """
     price = F.col("price").cast("double")
     return rows.groupBy(*CELL_COLUMNS).agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.sum(price).alias("total_price"),
         F.avg(price).alias("avg_price"),
         (F.var_pop(price) * F.count(F.lit(1))).alias("spread"),
+        *[column.alias(name) for name, column in more.items()],
     )
 
 

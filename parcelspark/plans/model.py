@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.operators import cleaning, features, model, summaries
@@ -35,16 +35,17 @@ STUDY_COLUMNS = ["transaction_id", "price", "transfer_date", *CATEGORY_COLUMNS]
 
 
 def prepare_study(
-    clean: DataFrame, seed: int = 42, fraction: float = 0.8, unknown_labels: str = "keep"
+    clean: DataFrame, seed: int = 42, fraction: float = 0.8, unknown_labels: str = "keep", **more: Column
 ) -> Study:
     """Add sale_year, sale_month and split; sum up the rows in one scan; learn dictionaries.
 
     ``unknown_labels`` says what encoding does with missing and unlearned labels: "keep" gives
     them an index of their own, "error" fails.  Missing labels fail here already.
+    Further named aggregates are added to the cells.
     """
     narrow = clean.select(*STUDY_COLUMNS)
     rows = features.train_test_split(features.with_calendar(narrow), seed=seed, fraction=fraction)
-    cells = kept(summaries.sale_cells(rows), "sale-cells")
+    cells = kept(summaries.sale_cells(rows, **more), "sale-cells")
     if unknown_labels == "error":
         features.require_labels(cells, weight="n_sales")
     dictionary = features.category_dictionary(cells, weight="n_sales")
