@@ -14,7 +14,7 @@ nothing is trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,21 +80,31 @@ def csv_scan(feed_lines: DataFrame) -> DataFrame:
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Delivered CSV files on storage as (file_name, line_no, line) rows.
 
-    Each file is read whole (delivered files hold a few thousand lines) and
-    split at line breaks; ``line_no`` counts from 1 and a carriage return
-    before a break is dropped.  The break that ends the last line makes no
-    extra empty line, and an empty file has no lines.  The result feeds
-    ``csv_scan`` and the feed jobs exactly like a table of delivered lines.
+    Files are read in splits, so one file of any size is read by many tasks.  Lines are
+    counted per split first; the counts of a file's earlier splits, added up in order, are
+    where the next split's numbers go on.  Only these counts, one row per split, are shuffled.
+
+    ``line_no`` counts from 1 and a carriage return before a break is dropped.  The break that
+    ends the last line makes no extra empty line, and an empty file has no lines.  The files
+    must not change while they are read.  The result feeds ``csv_scan`` and the feed jobs
+    exactly like a table of delivered lines.
     """
-    files = (
-        spark.read.text(path, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
-        .filter(F.col("value") != F.lit(""))
+    split = ["_file", "_start"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.col("_metadata.file_name").alias("file_name"),
+        # Rises by one from line to line within a split.
+        F.monotonically_increasing_id().alias("_id"),
+        "value",
     )
-    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
-    return lines.select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    counts = lines.groupBy(*split).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*split, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return lines.join(starts, split).select(
+        "file_name",
+        (F.col("_id") + F.col("_shift") + 1).cast("int").alias("line_no"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
