@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.operators import cleaning, effects, model
+from parcelspark.operators import cleaning, effects, features, forward, model, summaries
 from parcelspark.operators.quantiles import exact_quantiles
 from parcelspark.plans.model import STUDY_COLUMNS, fit_study, prepare_study
 from parcelspark.session import kept, work_path
@@ -52,3 +52,14 @@ def compare_price_models(records: DataFrame, path: str) -> DataFrame:
 def price_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of the mean, indexed and per-label price models on held-out sales."""
     return compare_price_models(read_price_paid(spark, folder), work_path(spark, "best-price-model"))
+
+
+def price_model_forward_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of each year's predictions by a price model that knows only the years before."""
+    clean = cleaning.clean_sales(read_price_paid(spark, folder)).select(STUDY_COLUMNS)
+    rows = features.with_calendar(clean).withColumn("split", F.lit("all"))
+    cells = kept(summaries.sale_cells(rows), "sale-cells")
+    models = forward.forward_models(cells)
+    if models is None:
+        return spark.createDataFrame([], "sale_year int, n_train long, n_test long, rmse double, median_pct_error double")
+    return forward.forward_errors(rows, cells, models)

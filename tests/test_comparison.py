@@ -93,3 +93,31 @@ def test_no_held_out_sales_give_no_rows(spark, sf01):
     only = sales["transaction_id"][is_training(sales)].iloc[:50].tolist()
     few = records.where(records["transaction_id"].isin(only))
     assert comparison.compare_price_models(few, work_path(spark, "none")).collect() == []
+
+
+def separate_fits(sales: pd.DataFrame) -> dict[int, tuple]:
+    """A fit of its own for every year, on all earlier rows."""
+    year, price = sales["transfer_date"].dt.year.to_numpy(), sales["price"].to_numpy(float)
+    found = {}
+    for y in sorted(set(year))[1:]:
+        before, now = year < y, year == y
+        x = indexes(sales, sales[before])
+        constant = x[before].std(axis=0) == 0
+        constant[0] = False
+        x[:, constant] = 0
+        error = x[now] @ np.linalg.lstsq(x[before], price[before], rcond=None)[0] - price[now]
+        above = price[now] > 0
+        pct = np.median(100 * np.abs(error[above]) / price[now][above]) if above.any() else None
+        found[int(y)] = (int(before.sum()), int(now.sum()), float(np.sqrt(np.mean(error**2))), pct)
+    return found
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_forward_test_equals_separate_fits(spark, name):
+    folder = table_folder(name)
+    sales = pd.read_parquet(os.path.join(folder, "price_paid.parquet"))
+    expected = separate_fits(sales.dropna(subset=["price", "property_type", "county", "transfer_date"]))
+    got = {row["sale_year"]: tuple(row)[1:] for row in comparison.price_model_forward_test(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    for year, values in expected.items():
+        assert got[year] == pytest.approx(values, rel=1e-6), year
