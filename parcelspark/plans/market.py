@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelspark.operators import market, register
+from parcelspark.operators import homes, market, register
 from parcelspark.plans.register import REGISTER_MERGE_SQL
 from parcelspark.sources.tables import read_home_sales, read_price_paid, read_valuation_requests
 
@@ -14,6 +14,11 @@ def county_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return market.county_price_index(read_home_sales(spark, folder))
 
 
+def matched_homes(spark: SparkSession, folder: str) -> DataFrame:
+    """The home that each sale belongs to, also where its address is misspelt."""
+    return homes.matched_homes(read_home_sales(spark, folder))
+
+
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Sales whose price is a factor of ten out of line with their peers' median."""
     return market.price_outliers(read_price_paid(spark, folder))
