@@ -1,18 +1,14 @@
-"""Reading the corpus tables and keeping intermediate tables in the shared folder.
-
-Intermediate results are written as Parquet below the folder that all executors
-share, so a lost executor costs a re-read and never a recomputation of the whole
-lineage.
-"""
+"""Reading the corpus tables, and helpers that the corpus operators share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.session import work_path
+from parcelspark.session import kept as kept_table
+
+__all__ = ["WORD_PATTERN", "in_training_part", "kept_table", "read_table"]
 
-SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: One word: a run of bytes other than the six ASCII blanks.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -21,26 +17,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def kept_table(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` to a new table in the shared folder and read it back.
-
-    The shuffle files of the write are of no use afterwards, so Spark is asked to
-    remove them as soon as it ends.
-    """
-    spark = df.sparkSession
-    path = work_path(spark, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, None)
-    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
-    try:
-        df.write.option("compression", "zstd").parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(SHUFFLE_CLEANUP_KEY)
-        else:
-            spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def in_training_part(key: str, modulus: int, held_out: int) -> F.Column:
     """True for rows whose crc32 of the key's text leaves another remainder than `held_out`."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % modulus != held_out, F.lit(True))
