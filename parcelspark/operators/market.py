@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.operators.cleaning import clean_sales
+from parcelspark.session import kept
 
 
 def tidy(name: str) -> Column:
@@ -18,27 +19,36 @@ def tidy(name: str) -> Column:
     return F.trim(F.upper(F.col(name)))
 
 
-def repeat_sales(sales: DataFrame) -> DataFrame:
-    """Consecutive sale months of one home: county, months m1 < m2 and the growth per month.
+#: A home is one combination of these; only saon may be missing.
+HOME = ["county", "paon", "street", "postcode", "saon"]
 
-    Months count from year 0.  A home is one combination of county, paon, saon, street and
-    postcode; only saon may be missing.  Its price in a month is the mean of its sales.
-    """
+
+def first_day(month: str) -> Column:
+    """First day of a month that counts from year 0."""
+    return F.make_date(F.floor(F.col(month) / 12).cast("int"), F.col(month) % 12 + 1, F.lit(1))
+
+
+def monthly_prices(sales: DataFrame) -> DataFrame:
+    """Mean price of each home in each month with sales: HOME, month (from year 0) and price."""
     required = {"county": tidy("county"), "paon": tidy("paon"), "street": tidy("street")}
     required["postcode"] = F.replace(F.upper("postcode"), F.lit(" "), F.lit(""))
-    home = [*required, "saon"]
     complete = (
         sales.where((F.col("price") > 0) & F.col("transfer_date").isNotNull())
         .select(
             *[column.alias(name) for name, column in required.items()],
             F.coalesce(tidy("saon"), F.lit("")).alias("saon"),
-            (F.year("transfer_date") * 12 + F.month("transfer_date") - 1).alias("m2"),
+            (F.year("transfer_date") * 12 + F.month("transfer_date") - 1).alias("month"),
             "price",
         )
         .where(" AND ".join(f"{name} <> ''" for name in required))
     )
-    monthly = complete.groupBy(*home, "m2").agg(F.avg("price").alias("price"))
-    by_month = Window.partitionBy(*home).orderBy("m2")
+    return complete.groupBy(*HOME, "month").agg(F.avg("price").alias("price"))
+
+
+def repeat_sales(sales: DataFrame) -> DataFrame:
+    """Consecutive sale months of one home: county, months m1 < m2 and the growth per month."""
+    monthly = monthly_prices(sales).withColumnRenamed("month", "m2")
+    by_month = Window.partitionBy(*HOME).orderBy("m2")
     before = monthly.withColumns(
         {"m1": F.lag("m2").over(by_month), "old_price": F.lag("price").over(by_month)}
     ).where(F.col("m1").isNotNull())
@@ -77,12 +87,38 @@ def county_price_index(sales: DataFrame) -> DataFrame:
     mean_growth = F.when(F.col("n_pairs") > 0, F.col("growth") / F.col("n_pairs")).otherwise(0.0)
     return months.select(
         "county",
-        F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias("index_month"),
+        first_day("month").alias("index_month"),
         "n_pairs",
         (100 * F.exp(F.sum(mean_growth).over(by_month))).alias("price_index"),
     )
 
 
+def home_value_estimates(sales: DataFrame) -> DataFrame:
+    """What each home is worth now: its latest price carried forward with its county's index.
+
+    A price from after the index's last month stands as it is.  One from before its first
+    month, or in a county without an index, has no estimate.
+    """
+    last = monthly_prices(sales).groupBy(*HOME).agg(F.max(F.struct("month", "price")).alias("last"))
+    homes = last.select(*HOME, first_day("last.month").alias("last_month"), F.col("last.price").alias("last_price"))
+    index = kept(county_price_index(sales).select("county", "index_month", "price_index"), "county-index")
+    now = index.groupBy("county").agg(F.max(F.struct("index_month", "price_index")).alias("now"))
+    then = index.select("county", F.col("index_month").alias("last_month"), F.col("price_index").alias("then"))
+    carried = F.col("last_price") * F.col("now.price_index") / F.col("then")
+    too_new = F.col("last_month") > F.col("now.index_month")
+    return homes.join(now, "county", "left").join(then, ["county", "last_month"], "left").select(
+        "county",
+        "paon",
+        F.when(F.col("saon") != "", F.col("saon")).alias("saon"),
+        "street",
+        "postcode",
+        "last_month",
+        "last_price",
+        F.col("now.index_month").alias("value_month"),
+        F.when(too_new, F.col("last_price")).otherwise(carried).alias("estimated_value"),
+    )
+
+
 def price_outliers(records: DataFrame, factor: int = 10) -> DataFrame:
     """Distinct clean sales priced over ``factor`` times their peers' median, or under a part of it.
 

@@ -14,6 +14,11 @@ def county_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return market.county_price_index(read_home_sales(spark, folder))
 
 
+def home_value_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each home's latest sale price carried forward with its county's price index."""
+    return market.home_value_estimates(read_home_sales(spark, folder))
+
+
 def matched_homes(spark: SparkSession, folder: str) -> DataFrame:
     """The home that each sale belongs to, also where its address is misspelt."""
     return homes.matched_homes(read_home_sales(spark, folder))
@@ -58,6 +63,25 @@ SELECT county, index_month, n_pairs,
        100 * exp(sum(growth) OVER (PARTITION BY county ORDER BY index_month)) AS price_index
 FROM grown"""
 
+HOME_VALUE_ESTIMATES_SQL = f"""WITH idx AS ({COUNTY_PRICE_INDEX_SQL}),
+sales AS (
+  SELECT trim(upper(county)) AS county, trim(upper(paon)) AS paon, nullif(trim(upper(saon)), '') AS saon,
+         trim(upper(street)) AS street, replace(upper(postcode), ' ', '') AS postcode,
+         CAST(date_trunc('month', transfer_date) AS DATE) AS last_month, price
+  FROM home_sales WHERE price > 0 AND transfer_date IS NOT NULL),
+monthly AS (
+  SELECT county, paon, saon, street, postcode, last_month, avg(price) AS last_price FROM sales
+  WHERE county <> '' AND paon <> '' AND street <> '' AND postcode <> '' GROUP BY ALL),
+homes AS (
+  SELECT * FROM monthly
+  QUALIFY last_month = max(last_month) OVER (PARTITION BY county, paon, saon, street, postcode))
+SELECT h.*, v.index_month AS value_month,
+       CASE WHEN h.last_month > v.index_month THEN last_price
+            ELSE last_price * v.price_index / t.price_index END AS estimated_value
+FROM homes h
+LEFT JOIN (SELECT * FROM idx QUALIFY index_month = max(index_month) OVER (PARTITION BY county)) v USING (county)
+LEFT JOIN idx t ON t.county = h.county AND t.index_month = h.last_month"""
+
 PRICE_OUTLIERS_SQL = """WITH clean AS (
   SELECT DISTINCT * FROM price_paid
   WHERE price IS NOT NULL AND property_type IS NOT NULL

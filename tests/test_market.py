@@ -16,6 +16,7 @@ from conftest import assert_same_rows, duckdb_frame, spark_frame, table_folder
 
 CASES = [
     (M.county_price_index, M.COUNTY_PRICE_INDEX_SQL),
+    (M.home_value_estimates, M.HOME_VALUE_ESTIMATES_SQL),
     (M.price_outliers, M.PRICE_OUTLIERS_SQL),
     (M.comparable_sales, M.COMPARABLE_SALES_SQL),
 ]
