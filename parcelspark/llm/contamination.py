@@ -210,4 +210,4 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> Dat
     key = F.xxhash64("doc_id", "text")
     leaked = leaked_windows(docs.select(key.alias("key"), "text"), benchmark, width)
     leaked = kept_table(leaked.select(F.col("key").alias("leaked")).distinct(), "leaked-rows")
-    return docs.join(leaked, key == F.col("leaked"), "left_anti")
+    return docs.join(leaked, key == leaked["leaked"], "left_anti")

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.llm.tables import kept_table
@@ -163,7 +163,17 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
 
 def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of `docs` that `near_copies` keeps, with all their columns."""
-    dropped = near_copies(docs, width, percent).where(~F.col("kept")).select(F.col("doc_id").alias("dropped"))
-    dropped = kept_table(dropped.distinct(), "dropped-copies")
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    """One row of each group of near copies in `docs`, with all its columns.
+
+    It is the one with the smallest doc_id.  Of rows that share a doc_id the one with the least
+    text stays.  Rows without doc_id take part too, and stay only if no other copy has one.
+    """
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    node = F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc_id")
+    rows = docs.select(node, "text", F.struct("*").alias("row"))
+    found = kept_table(near_copies(rows.select("doc_id", "text"), width, percent).select("doc_id", "kept"), "marked-copies")
+    rest = rows.join(found.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    first = Window.partitionBy("doc_id").orderBy("text")
+    once = rest.join(repeated, "doc_id").withColumn("nth", F.row_number().over(first)).where("nth = 1")
+    return rest.join(repeated, "doc_id", "left_anti").select("row.*").union(once.select("row.*"))
