@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before has kept.  Its result is written as
 Parquet to the shared folder and read again, so a later failure repeats no earlier stage.
+
+Documents have doc_id, text, lang and source; further columns are kept, whatever their names.
+The first stage drops null texts and texts without letters, and the second repeated rows.
+Rows without doc_id or source take part like others, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,8 +18,7 @@ from parcelspark.llm.tables import kept_table, read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no language that the labelled ones have."""
-    found = language.identify(docs, docs)
-    return found.where("lang_pred <> 'und'").select(docs.columns)
+    return language.in_known_languages(docs, docs)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
