@@ -64,6 +64,10 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders of the tables that kept() has written in this run.
+_KEPT_PATHS: set[str] = set()
+
+
 def kept(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 
@@ -73,6 +77,7 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_path(spark, name)
+    _KEPT_PATHS.add(path)
     before = spark.conf.get(SHUFFLE_CLEANUP_KEY, None)
     spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
     try:
@@ -82,4 +87,17 @@ def kept(df: DataFrame, name: str) -> DataFrame:
             spark.conf.unset(SHUFFLE_CLEANUP_KEY)
         else:
             spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._kept_path = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that ``kept`` returned in this run, once nothing reads it any more."""
+    path = getattr(table, "_kept_path", None)
+    if path not in _KEPT_PATHS:
+        raise ValueError("only tables made by kept() in this run can be discarded")
+    _KEPT_PATHS.remove(path)
+    context = table.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
