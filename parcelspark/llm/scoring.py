@@ -1,18 +1,22 @@
 """Scoring text with a hierarchical Pitman-Yor language model.
 
-Each class of preceding word has a restaurant in which the words that follow it are seated;
-all these restaurants share one parent, whose customers are their tables.  A Gibbs sweep
-lets the customers of each word in each restaurant leave and seats them anew, one after
-another, given all other seatings.  Predictive probabilities are averaged over sweeps.
-
-Documents are handled in chunks.  A chunk asks once for each of its words, with the
-contexts it needs, so a frequent word costs a row per chunk and not per occurrence.  Words
-are seated in buckets; between the two sampling passes only totals per context (CONTEXTS
-rows) pass through the driver.
+Each context, a hash of the preceding word, has a restaurant in which the words that follow it
+are seated.  Contexts whose words end alike share a parent restaurant, and all parents share
+the one of single words; the tables of a restaurant are the customers of its parent.  A Gibbs
+sweep seats the customers of every word anew at both levels, given all other seatings, and the
+probabilities that a word has after each sweep are averaged.
+
+Documents are handled in chunks.  A chunk asks once for each of its words, with the contexts
+it needs, so a frequent word costs a row per chunk and not per occurrence.  Words are seated
+in buckets.  How many customers and tables each restaurant has over all buckets passes through
+the driver (at most CONTEXTS rows per sweep); then the same seatings are drawn again from the
+same seeds, and give the probabilities.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,16 +24,20 @@ from pyspark.sql import functions as F
 
 from parcelspark.llm.tables import kept_table
 from parcelspark.llm.words import each_words
+from parcelspark.session import discard
 
-CONTEXTS = 512
+#: Parents by the last letters of the preceding word, and contexts below each of them.
+PARENTS, PER_PARENT = 512, 128
+CONTEXTS = PARENTS * PER_PARENT
 SUFFIX_BYTES = 3
 STRENGTH = 1.0
 END = np.uint64(1)
-PAIR = np.dtype([("context", "<u2"), ("count", "<u4")])
 CHUNK_BYTES = 24 << 20
 BUCKET_ROWS = 400_000
 SINGLE_STEPS = 32
-TOTALS = "context int, customers double, tables double, ones double, twos double"
+#: Log10 probabilities travel as whole multiples of one part in so many.
+PRECISION = 4096
+TOTALS = "sweep int, level int, place int, customers double, tables double, ones double, twos double"
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,166 +47,203 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         n = np.diff(found.first)
         place = np.arange(len(found.start)) + np.repeat(np.arange(len(n)), n)
         word = np.full(len(place) + len(n), END)
-        word[place] = found.hashes()
+        hashes = word[place] = found.hashes()
         suffix = found.span_hash(np.maximum(found.start, found.end - SUFFIX_BYTES), found.end)
+        parent = 1 + (suffix % np.uint64(PARENTS - 1)).astype(np.int64)
         context = np.zeros(len(word), np.int64)
-        context[place + 1] = 1 + (suffix % np.uint64(CONTEXTS - 1)).astype(np.int64)
+        context[place + 1] = parent * PER_PARENT + (hashes >> np.uint64(32)).astype(np.int64) % PER_PARENT
         words.append(word)
         contexts.append(context)
         lengths.append(n + 1)
     return np.concatenate(words), np.concatenate(contexts), np.concatenate(lengths)
 
 
+def binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary per row, which holds the values up to the row's end."""
+    offsets = pa.py_buffer((ends * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, offsets, pa.py_buffer(values.tobytes())])
+
+
+def values_of(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of binaries, and where rows end among them."""
+    column = column.combine_chunks()
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    values = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(kind)
+    return values, (ends - ends[0]) // values.itemsize
+
+
 def asked(table: pa.Table) -> pa.Table:
     """The distinct words of a chunk, each with its contexts and their counts in training texts."""
     word, context, lengths = tokens(table.column("text").combine_chunks())
     learns = np.repeat(table.column("learns").to_numpy(zero_copy_only=False), lengths)
     distinct, rank = np.unique(word, return_inverse=True)
     pairs, which = np.unique(rank * CONTEXTS + context, return_inverse=True)
-    made = np.zeros(len(pairs), PAIR)
-    made["context"] = pairs % CONTEXTS
-    made["count"] = np.bincount(which, learns, len(pairs))
-    ends = np.searchsorted(pairs, np.arange(len(distinct) + 1) * CONTEXTS) * PAIR.itemsize
-    packed = pa.Array.from_buffers(
-        pa.binary(), len(distinct), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(made.tobytes())]
-    )
+    ends = np.searchsorted(pairs, np.arange(len(distinct) + 1) * CONTEXTS)
+    contexts = binaries((pairs % CONTEXTS).astype("<u2"), ends)
+    counts = binaries(np.bincount(which, learns, len(pairs)).astype("<u4"), ends)
     chunk = np.full(len(distinct), table.column("chunk")[0].as_py(), np.int32)
-    return pa.table([pa.array(distinct.view(np.int64)), pa.array(chunk), packed], names=["word", "chunk", "pairs"])
+    return pa.table([pa.array(distinct.view(np.int64)), pa.array(chunk), contexts, counts], names=["word", "chunk", "contexts", "counts"])
+
+
+class Level:
+    """The restaurants of one level: customers, tables, and words with one and two customers, by place."""
+
+    def __init__(self, customers: np.ndarray, tables: np.ndarray, ones: float, twos: float):
+        self.customers, self.tables, self.ones, self.twos = customers, tables, ones, twos
+        #: Estimated from how many words have one and two customers.
+        self.discount = float(np.clip(ones / max(ones + 2 * twos, 1), 0.05, 0.95))
+
+    @classmethod
+    def counted(cls, place: np.ndarray, customers: np.ndarray, tables: np.ndarray, n_places: int) -> Level:
+        by = lambda weights: np.bincount(place, weights, n_places)
+        return cls(by(customers), by(tables), np.count_nonzero(customers == 1), np.count_nonzero(customers == 2))
+
+    def new_table(self) -> np.ndarray:
+        """Weight of a new table, by place, before the parent's probability."""
+        return STRENGTH + self.discount * self.tables
+
+    def probability(self, place: np.ndarray, customers: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np.ndarray:
+        own = customers - self.discount * tables + self.new_table()[place] * parent
+        return own / (STRENGTH + self.customers[place])
 
 
 class Seating:
-    """Customers and tables of the words of one bucket."""
+    """Customers and tables of the words of one bucket, in their contexts and the parents of these."""
 
     def __init__(self, table: pa.Table, seed: int):
-        self.words, word = np.unique(table.column("word").to_numpy(), return_inverse=True)
-        column = table.column("pairs").combine_chunks()
-        self.ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-        asked = np.frombuffer(column.buffers()[2], np.uint8)[self.ends[0] : self.ends[-1]].view(PAIR)
-        self.ends = (self.ends - self.ends[0]) // PAIR.itemsize
-        key = np.repeat(word, np.diff(self.ends)) * CONTEXTS + asked["context"]
-        pairs, self.of_pair = np.unique(key, return_inverse=True)
-        self.of_word = word
-        self.word, self.context = pairs // CONTEXTS, pairs % CONTEXTS
-        self.customers = np.bincount(self.of_pair, asked["count"], len(pairs)).astype(np.int64)
+        self.words, self.of_row = np.unique(table.column("word").to_numpy(), return_inverse=True)
+        contexts, self.ends = values_of(table.column("contexts"), "<u2")
+        counts, _ = values_of(table.column("counts"), "<u4")
+        pairs, self.of_asked = np.unique(np.repeat(self.of_row, np.diff(self.ends)) * CONTEXTS + contexts, return_inverse=True)
+        self.context = pairs % CONTEXTS
+        self.customers = np.bincount(self.of_asked, counts, len(pairs)).astype(np.int64)
+        above, self.above = np.unique(pairs // PER_PARENT, return_inverse=True)
+        self.parent, self.word = above % PARENTS, above // PARENTS
         self.tables = np.minimum(self.customers, 1)
-        self.many = np.flatnonzero(self.customers > 1)
-        self.many = self.many[np.argsort(-self.customers[self.many], kind="stable")]
+        self.parent_customers = np.bincount(self.above, self.tables, len(above)).astype(np.int64)
+        self.parent_tables = np.minimum(self.parent_customers, 1)
         self.draw = np.random.default_rng([seed, int(np.abs(self.words[:1]).sum())])
 
-    def parent_customers(self) -> np.ndarray:
-        return np.bincount(self.word, self.tables, len(self.words))
-
-    def sweep(self, new_table: np.ndarray, parent_discount: float, discount: float) -> None:
-        """Seat all customers anew; new_table is the weight of a new table by context and parent customer."""
-        rows = self.many
-        parent = np.maximum(self.parent_customers()[self.word[rows]] - parent_discount, 1e-9)
-        weight = new_table[self.context[rows]] * parent
-        customers, tables = self.customers[rows], np.ones(len(rows), np.int64)
-        seated = 1
-        while len(live := np.flatnonzero(customers > seated)):
-            live = live[-1] + 1  # rows are sorted by customers
-            group = 1 if seated < SINGLE_STEPS else seated
-            arriving = np.minimum(customers[:live] - seated, group)
-            chance = weight[:live] / (weight[:live] + seated - discount * tables[:live])
-            tables[:live] += self.draw.binomial(arriving, np.clip(chance, 0, 1))
-            seated += group
-        self.tables[rows] = tables
-
-    def totals(self) -> pa.Table:
-        """Customers, tables and words with one and two of them by context; context -1 is the parent."""
-        by = lambda weights: np.bincount(self.context, weights, CONTEXTS)
-        parent = self.parent_customers()
-        columns = [
-            np.arange(-1, CONTEXTS, dtype=np.int32),
-            np.append(parent.sum(), by(self.customers)),
-            np.append((parent > 0).sum(), by(self.tables)),
-            np.append((parent == 1).sum(), by(self.customers == 1)),
-            np.append((parent == 2).sum(), by(self.customers == 2)),
+    def levels(self) -> list[Level]:
+        """The bucket's totals: contexts, parents, and single words, each of which has one table."""
+        single = self.single_words()
+        return [
+            Level.counted(self.context, self.customers, self.tables, CONTEXTS),
+            Level.counted(self.parent, self.parent_customers, self.parent_tables, PARENTS),
+            Level.counted(np.zeros(len(single), int), single, single > 0, 1),
         ]
-        return pa.table(columns, names=["context", "customers", "tables", "ones", "twos"])
 
+    def single_words(self) -> np.ndarray:
+        return np.bincount(self.word, self.parent_tables, len(self.words))
 
-class Model:
-    """Totals of all restaurants, from rows of TOTALS."""
+    def parent_probabilities(self, levels: list[Level]) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each word by itself and in the parents; unknown words count as one word."""
+        _, parents, single = levels
+        customers = self.single_words()
+        known = (customers - single.discount) / (STRENGTH + single.customers[0])
+        alone = np.where(customers > 0, known, single.new_table()[0] / (STRENGTH + single.customers[0]))[self.word]
+        return alone, parents.probability(self.parent, self.parent_customers, self.parent_tables, alone)
 
-    def __init__(self, rows: list):
-        table = np.zeros((CONTEXTS + 1, 4))
-        for row in rows:
-            table[row[0] + 1] = row[1:]
-        self.customers, self.tables = table[1:, 0], table[1:, 1]
-        self.n_parent, self.n_types = table[0, :2]
-        self.discount = self.estimated(*table[1:, 2:].sum(axis=0))
-        self.parent_discount = self.estimated(*table[0, 2:])
-        self.n_tokens = self.customers.sum()
+    def probabilities(self, levels: list[Level]) -> np.ndarray:
+        """Probability of each word in each of its contexts."""
+        _, above = self.parent_probabilities(levels)
+        return levels[0].probability(self.context, self.customers, self.tables, above[self.above])
 
-    @staticmethod
-    def estimated(ones: float, twos: float) -> float:
-        """The discount from how many words have one and two customers."""
-        return float(np.clip(ones / max(ones + 2 * twos, 1), 0.05, 0.95))
+    def seated(self, customers: np.ndarray, new_table: np.ndarray, discount: float) -> np.ndarray:
+        """Tables of each word in each restaurant after its customers have come in one after another."""
+        tables = np.minimum(customers, 1)
+        rows = np.flatnonzero(customers > 1)
+        rows = rows[np.argsort(-customers[rows], kind="stable")]
+        waiting, weight, taken, seated = customers[rows], new_table[rows], np.ones(len(rows), np.int64), 1
+        while live := int(np.searchsorted(-waiting, -seated)):
+            group = 1 if seated < SINGLE_STEPS else seated
+            arriving = np.minimum(waiting[:live] - seated, group)
+            chance = weight[:live] / (weight[:live] + seated - discount * taken[:live])
+            taken[:live] += self.draw.binomial(arriving, np.clip(chance, 0, 1))
+            seated += group
+        tables[rows] = taken
+        return tables
 
-    def new_table(self) -> np.ndarray:
-        return (STRENGTH + self.discount * self.tables) / (STRENGTH + self.n_parent)
+    def sweep(self) -> None:
+        """Seat all customers anew; the bucket's own totals stand for all, as only ratios matter."""
+        levels = self.levels()
+        alone, above = self.parent_probabilities(levels)
+        self.tables = self.seated(self.customers, levels[0].new_table()[self.context] * above[self.above], levels[0].discount)
+        self.parent_customers = np.bincount(self.above, self.tables, len(self.parent)).astype(np.int64)
+        self.parent_tables = self.seated(self.parent_customers, levels[1].new_table()[self.parent] * alone, levels[1].discount)
 
-    def unseen(self) -> float:
-        """Parent probability of a word that no training text has."""
-        return (STRENGTH + self.parent_discount * self.n_types) / (STRENGTH + self.n_parent)
+    def samples(self, burn_in: int, n: int) -> Iterator[int]:
+        for step in range(burn_in + n):
+            self.sweep()
+            if step >= burn_in:
+                yield step - burn_in
 
 
-def seated_totals(table: pa.Table, burn_in: int, seed: int) -> pa.Table:
-    """Totals of a bucket after some sweeps; the bucket's own totals stand for all, as only ratios matter."""
-    seating = Seating(table, seed)
-    for _ in range(burn_in):
-        model = Model(list(zip(*[c.to_pylist() for c in seating.totals().columns])))
-        seating.sweep(model.new_table(), model.parent_discount, model.discount)
-    return seating.totals()
+def seated_totals(table: pa.Table, burn_in: int, samples: int, seed: int) -> pa.Table:
+    """Totals of a bucket after each sampled sweep, without empty restaurants."""
+    seating, rows = Seating(table, seed), []
+    for sample in seating.samples(burn_in, samples):
+        for at, level in enumerate(seating.levels()):
+            place = np.flatnonzero(level.customers)
+            once = np.zeros((2, len(place)))
+            once[:, :1] = [[level.ones], [level.twos]]
+            same = np.full((2, len(place)), [[sample], [at]])
+            rows.append(np.vstack([same, place, level.customers[place], level.tables[place], once]))
+    found = np.hstack(rows)
+    names = [part.split()[0] for part in TOTALS.split(", ")]
+    return pa.table([pa.array(c.astype(np.int32) if i < 3 else c) for i, c in enumerate(found)], names=names)
+
 
+def summed_levels(rows: list, samples: int) -> list[list[Level]]:
+    """The three levels over all buckets, for each sample, from rows of TOTALS."""
+    found = []
+    table = np.array([tuple(row) for row in rows], float).reshape(-1, 7)
+    for sample in range(samples):
+        levels = []
+        for at, size in enumerate((CONTEXTS, PARENTS, 1)):
+            own = table[(table[:, 0] == sample) & (table[:, 1] == at)]
+            customers, tables = np.zeros(size), np.zeros(size)
+            customers[own[:, 2].astype(int)], tables[own[:, 2].astype(int)] = own[:, 3], own[:, 4]
+            levels.append(Level(customers, tables, own[:, 5].sum(), own[:, 6].sum()))
+        found.append(levels)
+    return found
 
-def answers(table: pa.Table, model: Model, burn_in: int, samples: int, seed: int) -> pa.Table:
-    """For each word that a chunk asked for: its count, parent probability, and discounted customers in each context."""
+
+def answers(table: pa.Table, levels: list[list[Level]], burn_in: int, seed: int) -> pa.Table:
+    """For each word that a chunk asked for: its count, and its log10 probability in each context."""
     seating = Seating(table, seed)
-    tables, parent = np.zeros(len(seating.tables)), np.zeros(len(seating.words))
-    for step in range(burn_in + samples):
-        seating.sweep(model.new_table(), model.parent_discount, model.discount)
-        if step >= burn_in:
-            tables += seating.tables / samples
-            parent += seating.parent_customers() / samples
-    own = seating.customers - model.discount * tables
-    count = np.bincount(seating.word, seating.customers, len(seating.words)).astype(np.int64)
-    base = np.where(count > 0, (parent - model.parent_discount) / (STRENGTH + model.n_parent), model.unseen())
-    own = own[seating.of_pair].astype(np.float32)
-    packed = pa.Array.from_buffers(
-        pa.binary(), len(table), [None, pa.py_buffer((seating.ends * 4).astype(np.int32)), pa.py_buffer(own.tobytes())]
-    )
-    columns = [table.column("word"), table.column("chunk"), pa.array(count[seating.of_word]), pa.array(base[seating.of_word]), packed]
-    return pa.table(columns, names=["word", "chunk", "count", "base", "own"])
+    mean = np.zeros(len(seating.context))
+    for sample in seating.samples(burn_in, len(levels)):
+        mean += seating.probabilities(levels[sample]) / len(levels)
+    steps = np.clip(np.rint(-np.log10(mean) * PRECISION), 0, 65535).astype("<u2")
+    count = np.bincount(seating.word[seating.above], seating.customers, len(seating.words)).astype(np.int64)
+    columns = [table.column("word"), table.column("chunk"), pa.array(count[seating.of_row])]
+    return pa.table([*columns, binaries(steps[seating.of_asked], seating.ends)], names=["word", "chunk", "count", "steps"])
 
 
-def scored(texts: pa.Table, answered: pa.Table, model: Model) -> pa.Table:
+def scored(texts: pa.Table, answered: pa.Table, n_tokens: float, n_types: float) -> pa.Table:
     word, context, lengths = tokens(texts.column("text").combine_chunks())
-    known = answered.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(known)
-    rank = np.searchsorted(known[order], word)
-    own = np.frombuffer(b"".join(answered.column("own").take(pa.array(order)).to_pylist()), np.float32)
+    order = np.argsort(answered.column("word").to_numpy().view(np.uint64))
+    answered = answered.take(pa.array(order))
+    rank = np.searchsorted(answered.column("word").to_numpy().view(np.uint64), word)
     _, which = np.unique(rank * CONTEXTS + context, return_inverse=True)
-    count = answered.column("count").to_numpy()[order][rank]
-    base = answered.column("base").to_numpy()[order][rank]
-    back_off = (STRENGTH + model.discount * model.tables) / (STRENGTH + model.customers)
+    steps, _ = values_of(answered.column("steps"), "<u2")
+    count = answered.column("count").to_numpy()[rank]
     begin = np.cumsum(lengths) - lengths
     total = lambda values: np.add.reduceat(values, begin)
-    simple = np.log10((count + 1) / (model.n_tokens + model.n_types + 1))
     columns = [
         texts.column("doc_id"),
         texts.column("held_out"),
         pa.array(lengths.astype(np.int64)),
         pa.array(total((count > 0).astype(np.int64))),
-        pa.array(np.full(len(texts), int(model.n_tokens), np.int64)),
-        pa.array(total(simple)),
-        pa.array(total(np.log10(own[which] / (STRENGTH + model.customers[context]) + back_off[context] * base))),
+        pa.array(np.full(len(texts), int(n_tokens), np.int64)),
+        pa.array(total(np.log10((count + 1) / (n_tokens + n_types + 1)))),
+        pa.array(total(steps[which].astype(np.int64)) / -PRECISION),
     ]
     return pa.table(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
-def text_scores(docs: DataFrame, held_out: F.Column, burn_in: int = 2, samples: int = 3, seed: int = 3) -> DataFrame:
+def text_scores(docs: DataFrame, held_out: F.Column, burn_in: int = 1, samples: int = 3, seed: int = 3) -> DataFrame:
     """Log10 probability of every text under a model of those that are not held out.
 
     Returns one row per input row: doc_id, held_out, n_tokens (words and one end), n_known
@@ -216,22 +261,24 @@ def text_scores(docs: DataFrame, held_out: F.Column, burn_in: int = 2, samples:
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).cast("int").alias("chunk"),
     )
     asking = rows.select("chunk", "text", (~F.col("held_out")).alias("learns")).groupBy("chunk")
-    requests = kept_table(asking.applyInArrow(asked, "word long, chunk int, pairs binary"), "asked-words")
+    requests = kept_table(asking.applyInArrow(asked, "word long, chunk int, contexts binary, counts binary"), "asked-words")
     n_buckets = 1 + requests.count() // BUCKET_ROWS
     buckets = requests.groupBy(F.pmod("word", F.lit(n_buckets)))
-    totals = buckets.applyInArrow(lambda table: seated_totals(table, burn_in, seed), TOTALS).groupBy("context")
-    sums = totals.agg(*[F.sum(c).alias(c) for c in ("customers", "tables", "ones", "twos")])
-    model = Model([tuple(row) for row in sums.collect()])
+    totals = buckets.applyInArrow(lambda table: seated_totals(table, burn_in, samples, seed), TOTALS)
+    sums = [F.sum(c).alias(c) for c in ("customers", "tables", "ones", "twos")]
+    levels = summed_levels(totals.groupBy("sweep", "level", "place").agg(*sums).collect(), samples)
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
     answered = buckets.applyInArrow(
-        lambda table: answers(table, model, burn_in, samples, seed),
-        "word long, chunk int, count long, base double, own binary",
+        lambda table: answers(table, shared.value, burn_in, seed), "word long, chunk int, count long, steps binary"
     )
     answered = kept_table(answered, "answered-words")
+    discard(requests)
+    n_tokens, n_types = float(levels[0][0].customers.sum()), float(levels[0][2].tables[0])
     return (
         rows.groupBy("chunk")
         .cogroup(answered.groupBy("chunk"))
         .applyInArrow(
-            lambda texts, own: scored(texts, own, model),
+            lambda texts, own: scored(texts, own, n_tokens, n_types),
             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )
