@@ -266,7 +266,8 @@ def text_scores(docs: DataFrame, held_out: F.Column, burn_in: int = 1, samples:
     buckets = requests.groupBy(F.pmod("word", F.lit(n_buckets)))
     totals = buckets.applyInArrow(lambda table: seated_totals(table, burn_in, samples, seed), TOTALS)
     sums = [F.sum(c).alias(c) for c in ("customers", "tables", "ones", "twos")]
-    levels = summed_levels(totals.groupBy("sweep", "level", "place").agg(*sums).collect(), samples)
+    totals = kept_table(totals.groupBy("sweep", "level", "place").agg(*sums), "seating-totals")
+    levels = summed_levels(totals.collect(), samples)
     shared = docs.sparkSession.sparkContext.broadcast(levels)
     answered = buckets.applyInArrow(
         lambda table: answers(table, shared.value, burn_in, seed), "word long, chunk int, count long, steps binary"
