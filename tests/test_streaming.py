@@ -39,9 +39,12 @@ def _cut(spark, df, order_col, out, n_files):
 
 
 def _deliver(files, landing):
+    """Copy files to ``landing``, each a second newer than the last: streams read them in that order."""
     os.makedirs(landing, exist_ok=True)
-    for i, f in enumerate(files):
-        shutil.copy(f, os.path.join(landing, f"part-{len(os.listdir(landing)):05d}.parquet"))
+    for f in files:
+        nth = len(os.listdir(landing))
+        path = shutil.copy(f, os.path.join(landing, f"part-{nth:05d}.parquet"))
+        os.utime(path, (1_700_000_000 + nth, 1_700_000_000 + nth))
 
 
 @pytest.fixture(scope="module")
