@@ -48,10 +48,13 @@ def read_home_sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "home_sales", HOME_SALES_SCHEMA)
 
 
-def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet folder written by an earlier run, or None when none exists yet."""
+def read_parquet_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """A Parquet folder written by an earlier run, or None when none exists yet.
+
+    Without ``schema`` the folder must hold at least one file to take it from.
+    """
     try:
-        return spark.read.parquet(path)
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

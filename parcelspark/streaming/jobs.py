@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from parcelspark.functions.columns import all_present, row_key, sale_year
 from parcelspark.operators import model, register, requests
-from parcelspark.schema import PRICE_PAID_COLUMNS, REQUIRED_COLUMNS
+from parcelspark.schema import REQUIRED_COLUMNS
 from parcelspark.sources.tables import read_parquet_if_present
 
 
@@ -190,24 +190,39 @@ def streaming_late_window_counts(spark: SparkSession, source: str, schema, check
     return latest_versions(spark, sink, ["transfer_month"], LATE_COUNTS_SCHEMA)
 
 
+def append_new_sales(batch: DataFrame, path: str) -> None:
+    """Append the rows of ``batch`` that the sale table at ``path`` doesn't hold yet.
+
+    A repeat equals an earlier row in every column, so also in ``received_at``: only stored
+    rows of the months that the batch touches can be repeated, and of these only a digest is
+    read.  Nothing is overwritten, and a batch that runs again after a failure adds just the
+    rows that are still missing.
+    """
+    month = F.coalesce(F.trunc("received_at", "month"), F.lit("0001-01-01").cast("date"))
+    fresh = batch.distinct().withColumn("row_digest", row_key(batch.columns)).withColumn("received_month", month)
+    stored = read_parquet_if_present(batch.sparkSession, path, fresh.schema)
+    if stored is not None:
+        touched = [row[0] for row in batch.select(month.alias("month")).distinct().collect()]
+        seen = stored.where(F.col("received_month").isin(touched)).select("row_digest")
+        fresh = fresh.join(seen, "row_digest", "left_anti")
+    fresh.hint("rebalance", "received_month").write.mode("append").partitionBy("received_month").parquet(path)
+
+
 def streaming_sale_ingest(spark: SparkSession, source: str, schema, checkpoint: str, sink: str,
                           files_per_batch: int | None = None) -> DataFrame:
     """Append clean, never-seen-before rows to a sale table, exactly once.
 
-    Deduplication state holds one 32-byte digest per distinct row and is kept
-    without a watermark, since a repeat must be dropped however late it comes.
-    The Parquet file sink commits each batch atomically through its log, so a
-    restart neither loses nor repeats rows.
+    A repeat is dropped however late it comes.  What has been seen is looked up in the table
+    itself, so the stream keeps no state that grows with it.
     """
-    stream = read_stream(spark, source, schema, files_per_batch)
-    fresh = (
-        stream.filter(all_present(*REQUIRED_COLUMNS))
-        .withColumn("_row", row_key(PRICE_PAID_COLUMNS))
-        .dropDuplicates(["_row"])
-        .drop("_row")
-    )
-    run_available(fresh.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.schema(schema).parquet(sink)
+    clean = read_stream(spark, source, schema, files_per_batch).filter(all_present(*REQUIRED_COLUMNS))
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        append_new_sales(batch, sink)
+
+    run_available(clean.writeStream.foreachBatch(append), checkpoint)
+    stored = read_parquet_if_present(spark, sink, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
 
 
 def streaming_register_upsert(spark: SparkSession, source: str, schema, checkpoint: str,

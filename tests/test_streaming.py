@@ -142,6 +142,27 @@ def test_streaming_sale_ingest_drops_repeats(spark, published):
     assert got == expected
 
 
+def test_interrupted_ingest_batches_run_again(spark, published):
+    folder, records, files = published
+    path = work_path(spark, "ingest-again")
+    clean = cleaning.clean_sales(records)
+    half = clean.where("received_at < '2010-01-01'")
+    jobs.append_new_sales(clean.where("price < 0"), path)       # nothing to append
+    jobs.append_new_sales(half.where("price % 3 = 0"), path)    # as if the next batch had died half-way
+    jobs.append_new_sales(half, path)
+    jobs.append_new_sales(clean, path)                          # all older rows are delivered again
+    stored = spark.read.parquet(path)
+    got = _sorted(tuple(r) for r in stored.select(records.columns).collect())
+    assert got == _sorted(tuple(r) for r in cleaning.dedupe_records(clean).collect())
+
+
+def test_ingest_without_files_gives_no_rows(spark):
+    base = work_path(spark, "ingest-none")
+    os.makedirs(f"{base}/in")
+    sales = jobs.streaming_sale_ingest(spark, f"{base}/in", PRICE_PAID_SCHEMA, f"{base}/cp", f"{base}/out")
+    assert sales.columns == PRICE_PAID_SCHEMA.names and sales.isEmpty()
+
+
 def test_streaming_register_upsert(spark, published):
     folder, records, files = published
     base = work_path(spark, "s-register")
