@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelspark.functions.columns import row_key
 from parcelspark.schema import CATEGORY_COLUMNS
 
 
@@ -84,12 +83,15 @@ def _rule_conditions() -> dict[str, F.Column]:
 def quality_rule_counts(records: DataFrame) -> DataFrame:
     """Rows breaking each basic rule; every rule is reported, zero included.
 
-    Identical rows are grouped first, by a digest of the whole row and the outcome of
-    each rule, so that no other column is shuffled; rule counts are then weighted sums
+    Identical rows are grouped first, by 128 bits of hash of the whole row and the outcome
+    of each rule, so that no other column is shuffled; rule counts are then weighted sums
     over the groups, and ``repeated_row`` is rows minus groups.
     """
     rules = _rule_conditions()
-    outcomes = records.select(row_key(records.columns).alias("_row"), *[cond.alias(name) for name, cond in rules.items()])
+    # The hash passes over nulls, so the places of the nulls are hashed with the values.
+    nulls = F.concat(*[F.when(F.col(name).isNull(), "1").otherwise("0") for name in records.columns])
+    hashes = [F.xxhash64(F.lit(seed), nulls, *records.columns).alias(f"_row{seed}") for seed in (1, 2)]
+    outcomes = records.select(*hashes, *[cond.alias(name) for name, cond in rules.items()])
     groups = outcomes.groupBy(*outcomes.columns).agg(F.count(F.lit(1)).alias("_copies"))
     conds = {name: F.col(name) for name in rules}
     copies = F.col("_copies")
