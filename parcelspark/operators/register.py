@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelspark.schema import PRICE_PAID_COLUMNS, PRICE_PAID_SCHEMA
+from parcelspark.functions.columns import all_present, sale_year
+from parcelspark.schema import PRICE_PAID_COLUMNS, PRICE_PAID_SCHEMA, REQUIRED_COLUMNS
 
 DELETE = "D"
 REGISTER_COLUMNS = [c for c in PRICE_PAID_COLUMNS if c != "record_status"]
@@ -143,3 +144,41 @@ def price_corrections(records: DataFrame) -> DataFrame:
             F.col("duration").alias("new_duration"),
         )
     )
+
+
+def trend_history(records: DataFrame) -> DataFrame:
+    """The yearly trend of the register as it stood after each month of publication.
+
+    Per transaction only the winner of each month with records is kept, so a transaction has
+    at most one row per month however often it was delivered.  A winner counts from its month
+    until the next month in which its transaction has records.  These changes are added up by
+    year of sale, and years are carried forward over the months without changes.  Among
+    different records of one time, complete ones win, then the latest sale, then the highest
+    price.  Records without ``received_at`` were never published and take no part.
+    """
+    complete = all_present(*REQUIRED_COLUMNS)
+    deleted = F.coalesce(F.col("record_status") == DELETE, F.lit(False))
+    published = records.where("received_at IS NOT NULL").withColumn("month", F.trunc("received_at", "month").cast("date"))
+    rank = F.struct("received_at", deleted.alias("deleted"), complete.alias("complete"), "transfer_date", "price")
+    winners = published.groupBy("transaction_id", "month").agg(F.max(rank).alias("winner"))
+    following = F.lead("month").over(Window.partitionBy("transaction_id").orderBy("month"))
+    counted = winners.withColumn("until", following).where("winner.complete AND NOT winner.deleted")
+
+    price = F.col("winner.price").cast("decimal(20,0)")
+    begins = F.struct("month", F.lit(1).alias("n"), price.alias("total"))
+    ends = F.struct(F.col("until").alias("month"), F.lit(-1).alias("n"), (-price).alias("total"))
+    changes = counted.select(sale_year("winner.transfer_date").alias("sale_year"), F.inline(F.array(begins, ends)))
+    changes = changes.where("month IS NOT NULL").groupBy("sale_year", "month").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+    by_year = Window.partitionBy("sale_year").orderBy("month")
+    last_month = published.agg(F.max("month")).scalar()
+    until = F.coalesce(F.add_months(F.lead("month").over(by_year), -1), last_month)
+    standing = changes.select(
+        "sale_year", "month", until.alias("until"), F.sum("n").over(by_year).alias("n_sales"), F.sum("total").over(by_year).alias("total")
+    )
+    return standing.where("n_sales > 0").select(
+        F.explode(F.expr("sequence(month, until, interval 1 month)")).alias("published_month"),
+        "sale_year",
+        "n_sales",
+        (F.col("total").cast("double") / F.col("n_sales")).alias("avg_price"),
+    )

@@ -30,6 +30,11 @@ def register_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.yearly_trend(cleaning.clean_sales(live))
 
 
+def published_trend_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How each year's sales count and mean price stood after every month of publication."""
+    return register.trend_history(read_price_paid(spark, folder))
+
+
 def price_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Each change record with the price, type and tenure it replaced."""
     return register.price_corrections(read_price_paid(spark, folder))
@@ -64,3 +69,21 @@ SELECT CAST(year(transfer_date) AS INTEGER) AS sale_year, count(*) AS n_sales,
 FROM reg WHERE price IS NOT NULL AND property_type IS NOT NULL
   AND county IS NOT NULL AND transfer_date IS NOT NULL
 GROUP BY 1"""
+
+# For every month, the register built anew from what was published by its end.
+PUBLISHED_TREND_HISTORY_SQL = """WITH span AS (
+  SELECT date_trunc('month', min(received_at)) AS first, date_trunc('month', max(received_at)) AS last
+  FROM price_paid),
+months AS (SELECT unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS month FROM span),
+known AS (
+  SELECT month, price, property_type, county, transfer_date, record_status,
+         row_number() OVER (PARTITION BY month, transaction_id ORDER BY received_at DESC,
+           record_status IS NOT DISTINCT FROM 'D' DESC,
+           price IS NOT NULL AND property_type IS NOT NULL AND county IS NOT NULL AND transfer_date IS NOT NULL DESC,
+           transfer_date DESC NULLS LAST, price DESC NULLS LAST) AS place
+  FROM months JOIN price_paid ON received_at < month + INTERVAL 1 MONTH)
+SELECT CAST(month AS DATE) AS published_month, CAST(year(transfer_date) AS INTEGER) AS sale_year,
+       count(*) AS n_sales, avg(price) AS avg_price
+FROM known WHERE place = 1 AND record_status IS DISTINCT FROM 'D' AND price IS NOT NULL
+  AND property_type IS NOT NULL AND county IS NOT NULL AND transfer_date IS NOT NULL
+GROUP BY 1, 2"""

@@ -30,10 +30,11 @@ FOLDERS = ["sf0.01", "odd"]
     [
         (G.register_merge, G.REGISTER_MERGE_SQL),
         (G.register_yearly_trend, G.REGISTER_YEARLY_TREND_SQL),
+        (G.published_trend_history, G.PUBLISHED_TREND_HISTORY_SQL),
         (Q.resubmitted_requests, Q.RESUBMITTED_REQUESTS_SQL),
         (Q.unseen_category_requests, Q.UNSEEN_CATEGORY_REQUESTS_SQL),
     ],
-    ids=["register_merge", "register_yearly_trend", "resubmitted", "unseen"],
+    ids=["register_merge", "register_yearly_trend", "published_trend_history", "resubmitted", "unseen"],
 )
 def test_matches_reference_sql(spark, name, job, sql):
     folder = table_folder(name)
@@ -193,3 +194,20 @@ def test_study_reports_equal_the_report_jobs(spark):
         assert written == sorted(map(str, job(spark, folder).collect()))
     preview = spark.read.parquet(f"{out}/preview").collect()
     assert [tuple(r) for r in preview] == [tuple(r) for r in M.prediction_preview(spark, folder).collect()]
+
+
+def test_trend_history_follows_a_sale_through_its_records(spark):
+    # Made up for the test: a sale is added, corrected to another year, deleted and restored.
+    import datetime
+
+    def rec(tid, price, year, status, *at):
+        return (tid, price, datetime.datetime(year, 6, 1), "P1", "D", "N", "F", None, None, "ST", None, "TOWN", "DIST",
+                "COUNTY", "A", status, datetime.datetime(*at))
+
+    rows = [rec("t1", 100, 2019, "A", 2020, 1, 31, 23), rec("t1", 300, 2018, "C", 2020, 3, 1), rec("t1", 300, 2018, "D", 2020, 4, 5),
+            rec("t1", 500, 2018, "A", 2020, 6, 1), rec("t2", 200, 2018, "A", 2020, 3, 9), rec("t3", None, 2018, "A", 2020, 7, 1)]
+    history = register.trend_history(spark.createDataFrame(rows * 3, PRICE_PAID_SCHEMA)).collect()
+    assert sorted((r[0].month, *r[1:]) for r in history) == [
+        (1, 2019, 1, 100.0), (2, 2019, 1, 100.0), (3, 2018, 2, 250.0), (4, 2018, 1, 200.0), (5, 2018, 1, 200.0),
+        (6, 2018, 2, 350.0), (7, 2018, 2, 350.0)]
+    assert register.trend_history(spark.createDataFrame([], PRICE_PAID_SCHEMA)).collect() == []
