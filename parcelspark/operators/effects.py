@@ -19,13 +19,18 @@ CALENDAR = "double(year(transfer_date)) AS sale_year, double(month(transfer_date
 MISSING = "missing"
 
 
-def _label_sql(column: str) -> str:
+def label_sql(column: str) -> str:
     return f"coalesce('=' || trim(upper({column})), '{MISSING}')"
 
 
+def text_sql(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def label_of(column: str) -> Column:
     """Upper-cased text without outer spaces; a missing value is a label of its own."""
-    return F.expr(_label_sql(column))
+    return F.expr(label_sql(column))
 
 
 def mean_model(price: float) -> PipelineModel:
@@ -68,9 +73,8 @@ def fit_label_effects(training: DataFrame) -> tuple[PipelineModel, dict[str, dic
         effects[column] |= {label: next(weights) for label in known[:-1]}
     terms = [f"double({fitted.intercept!r})", f"double({by_year!r}) * year(transfer_date)"]
     terms.append(f"double({by_month!r}) * month(transfer_date)")
-    text = lambda label: "'" + label.replace("\\", "\\\\").replace("'", "\\'") + "'"
     for column, known in effects.items():
-        pairs = ", ".join(f"{text(label)}, double({effect!r})" for label, effect in known.items())
-        terms.append(f"coalesce(try_element_at(map({pairs}), {_label_sql(column)}), 0)")
+        pairs = ", ".join(f"{text_sql(label)}, double({effect!r})" for label, effect in known.items())
+        terms.append(f"coalesce(try_element_at(map({pairs}), {label_sql(column)}), 0)")
     statement = f"SELECT *, exp({' + '.join(terms)}) AS prediction FROM __THIS__"
     return PipelineModel(stages=[SQLTransformer(statement=statement)]), effects

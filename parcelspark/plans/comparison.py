@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.operators import cleaning, effects, features, forward, model, summaries
+from parcelspark.operators import cleaning, effects, features, forward, model, neural, summaries
 from parcelspark.operators.quantiles import exact_quantiles
 from parcelspark.plans.model import STUDY_COLUMNS, fit_study, prepare_study
 from parcelspark.session import kept, work_path
@@ -54,6 +54,29 @@ def price_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return compare_price_models(read_price_paid(spark, folder), work_path(spark, "best-price-model"))
 
 
+def predict_with_network(records: DataFrame, path: str) -> DataFrame:
+    """Train a neural network on the training sales, save it at ``path`` and price the held-out ones.
+
+    Sales without a price above 0 take no part.  Returns transaction_id, price and prediction;
+    without training sales there are no rows and nothing is saved.
+    """
+    study = prepare_study(
+        cleaning.clean_sales(records).where("price > 0"), avg_log_price=F.avg(F.log(F.col("price").cast("double")))
+    )
+    training = study.cells.where("split = 'train'")
+    held_out = study.rows.where("split = 'test'").select(STUDY_COLUMNS)
+    if training.isEmpty():
+        return held_out.where(F.lit(False)).select("transaction_id", "price", F.lit(0.0).alias("prediction"))
+    network = neural.fit_network(training)
+    model.save_model(network, path)
+    return network.transform(held_out).select("transaction_id", "price", "prediction")
+
+
+def neural_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out sales with the price that a neural network, trained on all others, predicts."""
+    return predict_with_network(read_price_paid(spark, folder), work_path(spark, "price-network"))
+
+
 def price_model_forward_test(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of each year's predictions by a price model that knows only the years before."""
     clean = cleaning.clean_sales(read_price_paid(spark, folder)).select(STUDY_COLUMNS)
