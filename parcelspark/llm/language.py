@@ -145,6 +145,10 @@ def phrases(codes: np.ndarray, borders: np.ndarray, automaton: Automaton) -> np.
     return np.bincount(text_of, count, len(n))
 
 
+#: Shares of a language's texts that are ranked apart before its sample is drawn.
+SHARES = 16
+
+
 @dataclass
 class Languages:
     """An automaton per language, by name, and the phrases per letter that its texts usually need."""
@@ -165,8 +169,11 @@ def learn(labelled: DataFrame, sample_slices: int) -> Languages:
     slices = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
         "lang", F.xxhash64(F.lit(1), "text").alias("draw"), F.substring(F.col("text"), place.cast("int"), F.lit(SLICE)).alias("part")
     )
-    by_lang = Window.partitionBy("lang").orderBy("draw", "part")
-    sample = slices.distinct().withColumn("rank", F.row_number().over(by_lang)).where(F.col("rank") <= sample_slices)
+    # Ranked in shares first, so that a language with most of the texts isn't ranked by one task.
+    sample = slices.distinct().withColumn("share", F.pmod("draw", F.lit(SHARES)))
+    for group in (["lang", "share"], ["lang"]):
+        ranks = F.row_number().over(Window.partitionBy(*group).orderBy("draw", "part"))
+        sample = sample.withColumn("rank", ranks).where(F.col("rank") <= sample_slices)
     parts = sample.orderBy("lang", "rank").toPandas()
     alphabet = Alphabet("".join(sorted({c for part in parts["part"] for c in part.lower() if c.isalpha()})))
     languages = Languages(alphabet, {}, {})
