@@ -7,8 +7,9 @@ per dimension; popcounts of its bits under a code estimate the inner product, an
 Cauchy-Schwarz bound on what codes and rounding leave over gives an interval that surely holds
 it.  Only vectors whose interval may reach the answer are scored exactly, in integers.
 
-Vectors are packed into blocks.  Every block of anchors meets every block of vectors in a task
-of its own, so memory is bounded by two blocks whatever the size of the table or of a label.
+Vectors are packed into blocks.  Every block of anchors meets every block of vectors where the
+latter is read: no block is copied for its partners before it is sent, and memory is bounded by
+a few blocks whatever the size of the table or of a label.
 """
 
 from __future__ import annotations
@@ -88,6 +89,8 @@ class Block:
         self.width = width
         for name in rows.dtype.names:
             setattr(self, name, np.ascontiguousarray(rows[name]))
+        # One run per level and word of the code, so that a bit plane passes over all rows at once.
+        self.codes = np.ascontiguousarray(self.codes.transpose(1, 2, 0))
 
     def __len__(self) -> int:
         return len(self.id)
@@ -112,11 +115,13 @@ class Block:
 
     def intervals(self, anchors: Block, i: int, rows: slice) -> tuple[np.ndarray, np.ndarray]:
         """Bounds that surely hold the scores of some rows with anchor i."""
-        common = np.bitwise_count(self.codes[rows, :, None] & anchors.planes[i])
-        common = common[..., 0] if common.shape[-1] == 1 else common.sum(axis=3)
-        along = (2 * (common.astype(np.float32) @ BIT_WEIGHTS) - anchors.total[i]) * anchors.step[i]
-        estimate = (along * self.aligned[rows]).sum(axis=1)
-        error = self.aligned[rows] @ anchors.rounding[i] * self.width**0.5
+        aligned, estimate = self.aligned[rows], 0.0
+        for level, codes in enumerate(self.codes[..., rows]):
+            common = np.bitwise_count(codes & anchors.planes[i, level, :, :, None])
+            common = common[:, 0] if len(codes) == 1 else common.sum(axis=1)
+            along = 2 * (BIT_WEIGHTS @ common.astype(np.float32)) - anchors.total[i, level]
+            estimate += along * anchors.step[i, level] * aligned[:, level]
+        error = aligned @ anchors.rounding[i] * self.width**0.5
         error += (self.rest[rows] + 1e-9 * self.length[rows]) * anchors.length[i]
         return estimate - error, estimate + error
 
@@ -159,11 +164,13 @@ def negatives(rows: Block, anchors: Block, asked: dict, n: int, least: int, most
         low, high = rows.intervals(anchors, i, slice(None))
         other = np.ones(len(rows), bool)
         other[rows.same_label(anchors.label[i])] = False
-        near = np.zeros(len(rows), bool)
+        within = np.flatnonzero(other & (high >= min(span[2] for span in spans)) & (low <= max(span[3] for span in spans)))
+        low, high = low[within], high[within]
+        near = np.zeros(len(within), bool)
         for _, _, bottom, top in spans:
-            sure = other & (low >= bottom) & (high <= top)
-            near |= other & (high >= bottom) & (low <= top) & reaching(low, high, sure, n)
-        near = np.flatnonzero(near)
+            sure = (low >= bottom) & (high <= top)
+            near |= (high >= bottom) & (low <= top) & reaching(low, high, sure, n)
+        near = within[near]
         scores, ids = rows.scores(anchors, i, near), rows.id[near]
         for positive, score, bottom, top in spans:
             fits = np.flatnonzero((scores >= bottom) & (scores <= top))
@@ -221,34 +228,38 @@ def hard_negatives(
         return kept_table(dealt.applyInArrow(pack, f"{name} int, {name}s binary"), f"{name}-blocks")
 
     row_blocks = blocks(rows, n_rows, "row")
-    everywhere = F.explode(F.sequence(F.lit(0), F.lit(n_rows // BLOCK_ROWS))).alias("row")
     anchor_blocks = blocks(rows.where(is_anchor), n_anchors, "anchor")
-    meeting = row_blocks.join(anchor_blocks.select("*", everywhere), "row")
 
-    def meet(table: pa.Table) -> tuple[Block, Block]:
-        """The vectors and the anchors of a pair of blocks."""
-        some, anchors = (Block(table.column(name)[0].as_py(), width) for name in ("rows", "anchors"))
-        anchors.round_rotations()
-        return some, anchors
+    def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Block, pa.RecordBatch]]:
+        """The vectors and the anchors of each pair of blocks, and its row."""
+        for batch in batches:
+            for at in range(len(batch)):
+                row = batch.slice(at, 1)
+                some, anchors = (Block(row.column(name)[0].as_py(), width) for name in ("rows", "anchors"))
+                anchors.round_rotations()
+                yield some, anchors, row
 
     scored = ["anchor_id", "positive_id", "positive_score"]
-    found = meeting.groupBy("row", "anchor").applyInArrow(
-        lambda table: as_table(positives(*meet(table), n_positives), scored),
-        ", ".join(f"{name} long" for name in scored),
-    )
+
+    def near_positives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, anchors, _ in meetings(batches):
+            yield from as_table(positives(some, anchors, n_positives), scored).to_batches()
+
+    found = row_blocks.crossJoin(anchor_blocks).mapInArrow(near_positives, ", ".join(f"{name} long" for name in scored))
     found = best(found, ["anchor_id"], "positive_score", "positive_id", n_positives)
     n_anchor_blocks = F.lit(1 + n_anchors // BLOCK_ROWS)
     asked = found.groupBy(F.pmod(F.xxhash64("anchor_id"), n_anchor_blocks).cast("int").alias("anchor"))
-    asked = kept_table(asked.agg(F.collect_list(F.struct(*scored)).alias("asked")), "positives")
-
-    def mined(table: pa.Table) -> pa.Table:
-        wanted = {}
-        for row in table.column("asked")[0].as_py():
-            wanted.setdefault(row["anchor_id"], []).append((row["positive_id"], row["positive_score"]))
-        pairs = negatives(*meet(table), wanted, n_negatives, least, most)
-        return as_table(pairs, [*scored, "negative_id", "negative_score"])
-
-    mining = meeting.join(asked, "anchor").groupBy("row", "anchor")
-    found = mining.applyInArrow(mined, ", ".join(f"{name} long" for name in [*scored, "negative_id", "negative_score"]))
+    asked = asked.agg(F.collect_list(F.struct(*scored)).alias("asked"))
+    asking = kept_table(anchor_blocks.join(asked, "anchor"), "positives")
+    mined = [*scored, "negative_id", "negative_score"]
+
+    def near_negatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, anchors, row in meetings(batches):
+            wanted = {}
+            for pair in row.column("asked")[0].as_py():
+                wanted.setdefault(pair["anchor_id"], []).append((pair["positive_id"], pair["positive_score"]))
+            yield from as_table(negatives(some, anchors, wanted, n_negatives, least, most), mined).to_batches()
+
+    found = row_blocks.crossJoin(asking).mapInArrow(near_negatives, ", ".join(f"{name} long" for name in mined))
     found = best(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", n_negatives)
     return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

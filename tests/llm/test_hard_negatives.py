@@ -62,5 +62,11 @@ def test_intervals_hold_the_scores_and_leave_most_rows_out():
     assert left < 0.1
 
 
+def test_blocks_are_not_multiplied_before_they_are_sent(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 50)
+    mined = hard_negatives.hard_negatives(spark.createDataFrame(vectors(600, 64, seed=3), SCHEMA), anchor_step=20)
+    assert "Generate" not in mined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_rows_give_no_rows(spark):
     assert hard_negatives.hard_negatives(spark.createDataFrame([], SCHEMA)).collect() == []
