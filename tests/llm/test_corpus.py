@@ -8,6 +8,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelspark.llm import (
     contamination,
@@ -241,6 +242,17 @@ def test_language_scores_and_toxicity_on_held_out_rows(spark):
     assert model.n_tokens[model.doc_id == 240].item() == 1
 
 
+def test_all_labelled_texts_teach_toxicity(spark):
+    # 500 made-up insults, each in 12 of 24,000 labelled texts, so that a part of these would miss most of them.
+    filler = [F.concat(F.lit("w"), F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(50)).cast("string")) for k in range(6)]
+    rows = spark.range(25000, numPartitions=4).withColumnRenamed("id", "doc_id").withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int"))
+    insult = F.when(F.col("toxic") == 1, F.concat((10000 + F.expr("doc_id div 4") % 500).cast("string"), F.lit("!")))
+    rows = rows.withColumn("text", F.concat_ws(" ", *filler, insult)).withColumn("lang", F.lit("aa"))
+    scores = toxicity.toxicity_scores(rows, rows.where("doc_id < 24000"), ["doc_id", "toxic"]).where("doc_id >= 24000")
+    found = {row.toxic: row.predicted for row in scores.groupBy("toxic").agg(F.avg("predicted").alias("predicted")).collect()}
+    assert found[1] > 0.95 and found[0] < 0.05
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     jobs = [mixing.mix_shares, quality.quality_report, near_copies.near_copies, passages.without_earlier_passages]
