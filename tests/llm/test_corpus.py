@@ -253,6 +253,17 @@ def test_all_labelled_texts_teach_toxicity(spark):
     assert found[1] > 0.95 and found[0] < 0.05
 
 
+def test_texts_are_shuffled_once_to_drop_copies(spark, docs):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = near_copies.without_near_copies(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line]) == 2  # documents and dropped keys
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     jobs = [mixing.mix_shares, quality.quality_report, near_copies.near_copies, passages.without_earlier_passages]
