@@ -6,8 +6,10 @@ import collections
 import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from parcelspark.llm import scoring
@@ -64,8 +66,6 @@ def test_contexts_tell_more_than_single_words(rows):
 
 
 def test_probabilities_in_a_context_sum_to_one(texts):
-    import pyarrow as pa
-
     table = pa.table({"text": [*texts, "never learned"], "learns": [True] * len(texts) + [False], "chunk": [0] * (len(texts) + 1)})
     request = scoring.asked(table)
     # Every word is asked for in every context of interest, with the count that it has there.
@@ -97,6 +97,23 @@ def test_probabilities_in_a_context_sum_to_one(texts):
     assert seating.tables.max() > 1 and (seating.tables <= seating.customers).all()
 
 
+def test_a_chunk_takes_little_more_memory_than_its_texts():
+    draw = np.random.default_rng(4)
+    texts = [" ".join(map(str, draw.integers(10**4, 10**5, 500))) for _ in range(2000)]
+    table = pa.table({"text": texts, "learns": [True] * len(texts), "chunk": [0] * len(texts)})
+    scoring.asked(table.slice(0, 1))
+    tracemalloc.start()
+    try:
+        request = scoring.asked(table)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * table.column("text").nbytes
+    words = request.column("word").to_numpy().view(np.uint64)
+    assert (words[1:] > words[:-1]).all()
+    assert scoring.values_of(request.column("counts"), "<u4")[0].sum() == 501 * len(texts)
+
+
 def test_no_rows_give_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert scoring.text_scores(docs, docs["doc_id"] > 0).collect() == []
