@@ -242,6 +242,16 @@ def test_language_scores_and_toxicity_on_held_out_rows(spark):
     assert model.n_tokens[model.doc_id == 240].item() == 1
 
 
+def test_few_texts_without_a_label_reach_the_join_with_labels(spark):
+    docs = spark.range(-20000, 20000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    labels = docs.where("doc_id % 10 = 3").select(F.col("doc_id").cast("int"))
+    found = toxicity.with_likely_key(docs, labels.union(labels.limit(5)), "doc_id")
+    assert found.columns == docs.columns
+    assert found.join(labels, "doc_id", "left_semi").count() == labels.count() == 2000
+    assert found.join(labels, "doc_id", "left_anti").count() < 0.15 * 38000
+    assert toxicity.with_likely_key(docs, labels.limit(0), "doc_id").count() == 0
+
+
 def test_all_labelled_texts_teach_toxicity(spark):
     # 500 made-up insults, each in 12 of 24,000 labelled texts, so that a part of these would miss most of them.
     filler = [F.concat(F.lit("w"), F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(50)).cast("string")) for k in range(6)]
