@@ -263,6 +263,18 @@ def test_all_labelled_texts_teach_toxicity(spark):
     assert found[1] > 0.95 and found[0] < 0.05
 
 
+def test_labelled_texts_are_dealt_to_shards_by_the_join_with_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", 1000)
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.lit("aa").alias("lang"))
+    known = docs.where("doc_id % 4 = 1").select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    table = toxicity.in_shards(docs, known)
+    assert table.count() == known.count() == 500
+    files = table.select("shard", F.input_file_name()).distinct().collect()
+    assert sorted(row.shard for row in files) == [0, 1, 2, 3]
+    whole = table.select("shard").mapInArrow(lambda batches: (t.to_batches()[0][:1] for t in toxicity.each_shard(batches)), "shard int")
+    assert sorted(row.shard for row in whole.collect()) == [0, 1, 2, 3]
+
+
 def test_texts_are_shuffled_once_to_drop_copies(spark, docs):
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key)
