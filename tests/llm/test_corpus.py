@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +142,33 @@ def test_repeats_match_every_string(docs, texts):
         assert found[i].n_spans == len(re.findall(b"\1+", covered))
 
 
+def test_contexts_of_one_anchor_are_compared_in_one_pass(monkeypatch):
+    # Made-up contexts that differ from each other from some byte on, so that the repeats are nested deeply.
+    draw = random.Random(8)
+
+    def side(width, least):
+        at = draw.randrange(least, width + 1)
+        return (b"x" * at + bytes(draw.choices(b"abc", k=width - at)))[: draw.choice([width, width, width - 30])]
+
+    anchors = [draw.choice([7, 7, 7, -9]) for _ in range(400)]
+    after, before = ([side(width, least) for _ in anchors] for width, least in ((repeats.RIGHT, repeats.GRAM), (repeats.LEFT, 0)))
+    copies = [draw.choice([1, 1, 1, 2]) for _ in anchors]
+    columns = {"anchor": anchors, "context": range(400), "copies": copies, "before": [v[::-1] for v in before], "after": after}
+    compared, common_prefix = [], repeats.common_prefix
+    monkeypatch.setattr(repeats, "common_prefix", lambda rows: compared.append(len(rows)) or common_prefix(rows))
+    found = repeats.extended(pa.table({name: list(column) for name, column in columns.items()})).to_pylist()
+    assert sum(compared) <= 2 * len(anchors)
+    reach = {i: (repeats.LEFT, repeats.RIGHT) for i in range(400) if copies[i] > 1}
+    for i in range(400):
+        for j in range(400):
+            if i != j and anchors[i] == anchors[j]:
+                left, right = (len(os.path.commonprefix([v[i], v[j]])) for v in (before, after))
+                if left + right >= repeats.LENGTH:
+                    reach[i] = tuple(map(max, reach.get(i, (0, 0)), (left, right)))
+    assert {row["context"]: (row["left"], row["right"]) for row in found} == reach
+    assert 100 < len(reach) < 400
+
+
 def test_personal_data_and_revealing_terms(spark):
     # Addresses, numbers and the name are made up for the test.
     rows = ["a@b.c@d.e x_a@b.co_y@q.rs", "1.2.3.4.5.6.7.8 999.1.2.3", "4111 1111 1111 1111, +1 (386) 555-3733", None, ""]
